@@ -16,6 +16,19 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 SECONDS_PER_DAY = 86400
 
+# Exact text shapes of the layouts above; a value must match its shape before it is
+# parsed, so wider years or extra padding never slip through the parser.
+LAYOUT_SHAPES = {
+    TRANSACTION_TIME_FORMAT: "^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    COMPACT_DATE_FORMAT: "^[0-9]{8}$",
+    ISO_DATE_FORMAT: "^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+}
+
+
+def _shaped(text: Column, fmt: str) -> Column:
+    shape = LAYOUT_SHAPES.get(fmt)
+    return text if shape is None else F.when(text.rlike(shape), text)
+
 
 def to_epoch_seconds(text: Column | str, fmt: str = TRANSACTION_TIME_FORMAT) -> Column:
     """Whole epoch seconds of ``text`` read strictly in ``fmt`` as a UTC wall-clock time.
@@ -24,13 +37,13 @@ def to_epoch_seconds(text: Column | str, fmt: str = TRANSACTION_TIME_FORMAT) ->
     impossible date.  An explicit ``+0000`` offset makes the result independent of the
     session time zone.
     """
-    stamped = F.concat(as_col(text), F.lit(" +0000"))
+    stamped = F.concat(_shaped(as_col(text), fmt), F.lit(" +0000"))
     return F.unix_seconds(F.try_to_timestamp(stamped, F.lit(fmt + " Z")))
 
 
 def to_date_strict(text: Column | str, fmt: str = ISO_DATE_FORMAT) -> Column:
     """Calendar date of ``text`` read strictly in ``fmt``; null when it does not parse."""
-    return F.try_to_date(as_col(text), fmt)
+    return F.try_to_date(_shaped(as_col(text), fmt), fmt)
 
 
 def date_epoch_seconds(text: Column | str, fmt: str = COMPACT_DATE_FORMAT) -> Column:
