@@ -111,7 +111,7 @@ decoded AS (
          CASE WHEN {_TIME_OK}
               THEN CAST(epoch(try_strptime(v->>'transaction_dt', '%d-%m-%Y %H:%M:%S')) AS BIGINT)
          END AS transaction_dt
-  FROM tagged WHERE reason IS NULL
+  FROM (SELECT seq, reason, CASE WHEN reason IS NULL THEN v END AS v FROM tagged) WHERE reason IS NULL
 )"""
 
 DECODED_MESSAGES_SQL = f"WITH {_DECODE_SQL} SELECT * FROM decoded"

@@ -32,7 +32,8 @@ def upsert_rows(base: DataFrame, updates: DataFrame, keys: Sequence[str],
         order_col = F.col(order) if isinstance(order, str) else order
         return df.withColumn("_write", F.struct(F.lit(side).alias("side"), order_col.alias("pos")))
 
-    merged = tagged(base, 0, base_order).unionByName(tagged(updates.select(*base.columns), 1, update_order))
+    merged = tagged(base, 0, base_order).unionByName(
+        tagged(updates, 1, update_order).select(*base.columns, "_write"))
     return latest_per_key(merged, keys, "_write").drop("_write")
 
 
