@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of one key are handled in blocks of this many consecutive order values, so one
@@ -13,29 +13,36 @@ DEFAULT_BLOCK = 1 << 20
 
 
 def previous_values(df: DataFrame, key: str, order: str, cols: Sequence[str],
-                    prefix: str = "prev_", block: int = DEFAULT_BLOCK) -> DataFrame:
+                    prefix: str = "prev_", block: int = DEFAULT_BLOCK,
+                    eligible: Column | None = None) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the values of the same key's nearest
-    earlier row by ``order`` (an integral column with unique values per key).
+    earlier eligible row by ``order`` (an integral column, unique per key).
 
     Also adds ``prefix + '_found'``: true when such a row exists (its values may still
-    be null).  Rows are windowed per (key, block of ``order``); the first row of each
-    block takes the last row of the key's previous non-empty block, found from a table
-    with one row per (key, block).
+    be null).  Rows failing ``eligible`` are kept but never serve as a previous row.
+
+    Rows are hashed on (key, block of ``order``) and windowed per block; the first rows
+    of a block take the last eligible row of the key's earlier blocks, from a table with
+    one row per (key, block).  Both branches read the same shuffle output.
     """
     found = f"{prefix}_found"
-    blk = F.floor(F.col(order) / F.lit(block))
-    b = df.withColumn("_blk", blk)
-    w = Window.partitionBy(key, "_blk").orderBy(order)
     packed = F.struct(*[F.col(c) for c in cols])
-    b = b.withColumn("_prev", F.lag(packed).over(w))
-
-    lasts = b.groupBy(key, "_blk").agg(F.max_by(packed, F.col(order)).alias("_last"))
-    lasts = lasts.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_blk")))
-    lasts = lasts.select(key, "_blk", "_carry")
-
-    joined = b.join(lasts, [key, "_blk"], "left")
+    candidate = packed if eligible is None else F.when(eligible, packed)
+    b = (df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+           .withColumn("_cand", candidate)
+           .repartition(key, "_blk"))
+    w = Window.partitionBy(key, "_blk").orderBy(order)
+    b = (b.withColumn("_prev", F.last("_cand", ignorenulls=True)
+                      .over(w.rowsBetween(Window.unboundedPreceding, -1)))
+          .withColumn("_block_last", F.last("_cand", ignorenulls=True)
+                      .over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+          .withColumn("_rn", F.row_number().over(w)))
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (b.filter(F.col("_rn") == 1)
+              .select(key, "_blk", F.last("_block_last", ignorenulls=True).over(earlier).alias("_carry")))
+    joined = b.join(carry, [key, "_blk"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     out = joined.withColumn(found, prev.isNotNull())
     for c in cols:
         out = out.withColumn(prefix + c, prev.getField(c))
-    return out.drop("_blk", "_prev", "_carry")
+    return out.drop("_blk", "_cand", "_prev", "_block_last", "_rn", "_carry")

@@ -68,19 +68,16 @@ def with_previous_location(enriched: DataFrame, block: int = DEFAULT_BLOCK) -> D
     profile location for the card's first one; rows without a valid time get nulls and
     never become a previous location.
     """
-    timed = enriched.filter(F.col("transaction_dt").isNotNull())
-    prior = previous_values(timed, "card_id", "seq", ["postcode", "transaction_dt"], "_p_", block)
-    known = F.col("card_id").isNotNull()
-    prior = prior.select(
+    timed = F.col("transaction_dt").isNotNull()
+    prior = previous_values(enriched, "card_id", "seq", ["postcode", "transaction_dt"], "_p_", block,
+                            eligible=timed)
+    known = F.col("card_id").isNotNull() & timed
+    return prior.select(
         *enriched.columns,
         F.when(known & F.col("_p__found"), F.col("_p_postcode"))
          .when(known, F.col("profile_postcode")).alias("prev_postcode"),
         F.when(known & F.col("_p__found"), F.col("_p_transaction_dt"))
          .when(known, F.col("profile_transaction_dt")).alias("prev_transaction_dt"))
-    untimed = (enriched.filter(F.col("transaction_dt").isNull())
-                       .withColumn("prev_postcode", F.lit(None).cast("string"))
-                       .withColumn("prev_transaction_dt", F.lit(None).cast("long")))
-    return prior.unionByName(untimed)
 
 
 def with_travel(rows: DataFrame, coordinates: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ def tag_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     digits only from 0 to 23 and a real ``yyyy-MM-dd`` date; fields after the fifth are
     ignored.
     """
-    fields = F.split(F.col(line_col), ",", -1)
+    split = lines.select(F.split(F.col(line_col), ",", -1).alias("_f"))
+    fields = F.col("_f")
     hour_text = F.get(fields, 3)
     hour = F.when(hour_text.rlike("^[0-9]+$"), hour_text.try_cast("int"))
     play_date = to_date_strict(F.get(fields, 4), ISO_DATE_FORMAT)
-    tagged = lines.select(F.get(fields, 0).alias("song_id"), F.get(fields, 1).alias("user_id"),
+    tagged = split.select(F.get(fields, 0).alias("song_id"), F.get(fields, 1).alias("user_id"),
                           hour.alias("hour"), play_date.alias("play_date"),
                           F.size(fields).alias("_fields"))
     usable = ((F.col("_fields") >= 5) & (F.col("song_id") != "")

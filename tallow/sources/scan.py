@@ -1,0 +1,19 @@
+"""Scan helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) before CPU-heavy per-row work.
+
+    A large input split into many files already arrives in many partitions and is
+    returned unchanged; a table stored as a few big row groups would otherwise be
+    parsed by a few tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

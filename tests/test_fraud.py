@@ -32,3 +32,19 @@ def test_verdict_json_round_trips(spark, sf01):
         row = scored[seq]
         for key in ("card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt", "status"):
             assert obj.get(key) == row[key]
+
+
+@pytest.mark.parametrize("block", [1, 7, 100])
+def test_previous_location_blocks_agree(spark, sf01, block):
+    """Small blocks split every card over many blocks; results must not change."""
+    from pyspark.sql import functions as F
+
+    from tallow.jobs import cards
+    from tallow.plans import fraud as FR
+
+    decoded = FR.decoded_messages(spark.read.parquet(f"{sf01}/txn_messages.parquet"))
+    enriched = FR.attach_profile(decoded, cards.card_profiles(spark, sf01))
+    rows = (FR.with_previous_location(enriched, block)
+              .filter(F.col("transaction_dt").isNotNull())
+              .select("seq", "card_id", "prev_postcode", "prev_transaction_dt"))
+    assert_same_rows(rows, fraud.PREVIOUS_LOCATION_SQL, sf01)
