@@ -27,4 +27,6 @@ def distance_km(lat1: Column | str, lon1: Column | str,
     clamped = F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))
     km = (F.degrees(F.acos(clamped)) * F.lit(NAUTICAL_MILES_PER_DEGREE)
           * F.lit(STATUTE_MILES_PER_NAUTICAL_MILE) * F.lit(KM_PER_STATUTE_MILE))
-    return F.when((la1 == la2) & (lo1 == lo2), F.lit(0.0)).otherwise(km)
+    missing = la1.isNull() | lo1.isNull() | la2.isNull() | lo2.isNull()
+    return (F.when(missing, F.lit(None).cast("double"))
+             .when((la1 == la2) & (lo1 == lo2), F.lit(0.0)).otherwise(km))

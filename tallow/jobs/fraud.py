@@ -154,7 +154,8 @@ located AS (
 coords AS ({LATEST_POSTCODES_SQL}),
 travel AS (
   SELECT l.*,
-    CASE WHEN a.lat = b.lat AND a.lon = b.lon THEN 0.0
+    CASE WHEN a.lat IS NULL OR a.lon IS NULL OR b.lat IS NULL OR b.lon IS NULL THEN NULL
+         WHEN a.lat = b.lat AND a.lon = b.lon THEN 0.0
          ELSE degrees(acos(least(greatest(
                 sin(radians(a.lat)) * sin(radians(b.lat))
                 + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon) - radians(b.lon)),
