@@ -147,3 +147,18 @@ def read_verdicts(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     return BatchFolder(spark, out.verdicts, fmt="text").read(T.StructType([T.StructField("value", T.StringType())]))
 
 
+
+
+def switch_profile_version(query, raw: DataFrame, profiles: DataFrame, coordinates: DataFrame,
+                           out: StreamOutputs, version: int, available_now: bool = False):
+    """Move a scoring stream onto a newly published profile version.
+
+    The running query finishes what it has read and stops; a new query resumes from the
+    same checkpoint with the new profile table.  Each card's state remembers the
+    version it was seeded from, so a card's next message is measured from the new
+    profile's last location, and later messages from the stream state again.
+    """
+    if query is not None and query.isActive:
+        query.processAllAvailable()
+        query.stop()
+    return start_scoring(raw, profiles, coordinates, out, version, available_now)
