@@ -102,3 +102,29 @@ def frequency_index(df: DataFrame, col: str, out: str, cap: int | None = None) -
     index = F.col("index") if cap is None else F.least(F.col("index"), F.lit(cap))
     lookup = labels.select(col, index.cast("double").alias(out))
     return df.join(lookup, col, "left").select(*df.columns, out), labels
+
+
+def frequency_indices(df: DataFrame, specs: Sequence[tuple[str, str, int | None]]
+                      ) -> tuple[DataFrame, DataFrame]:
+    """``frequency_index`` for several text columns with one ranking pass.
+
+    ``specs`` holds ``(column, out, cap)`` triples.  The per-column value counts are
+    stacked into one table and numbered per column together, so one sort and one
+    checkpoint serve all columns.  Returns the rows with every ``out`` column and the
+    label table ``(column, value, index, rows)``.
+    """
+    stacked = None
+    for col, _, _ in specs:
+        counts = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+                    .select(F.lit(col).alias("column"), F.col(col).cast("string").alias("value"), "rows"))
+        stacked = counts if stacked is None else stacked.unionByName(counts)
+    ranked = ordered_positions(stacked, [F.col("rows").desc(), F.col("value").asc()],
+                               group_cols=["column"], out="_pos")
+    labels = ranked.select("column", "value", (F.col("_pos") - 1).cast("long").alias("index"), "rows")
+    out = df
+    for col, name, cap in specs:
+        index = F.col("index") if cap is None else F.least(F.col("index"), F.lit(cap))
+        lookup = labels.filter(F.col("column") == col).select(F.col("value").alias("_v"),
+                                                               index.cast("double").alias(name))
+        out = out.join(lookup, out[col].cast("string") == lookup["_v"], "left").drop("_v")
+    return out, labels

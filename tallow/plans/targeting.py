@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tallow.functions.timefmt import COMPACT_DATE_FORMAT, date_epoch_seconds, to_date_strict
 from tallow.operators.joins import bounded_broadcast
-from tallow.operators.ranking import frequency_index, ordered_positions, rank_with_gaps, rows_at_group_max
+from tallow.operators.ranking import frequency_indices, ordered_positions, rank_with_gaps, rows_at_group_max
 
 # Song catalogue rows shipped whole to every task at most.
 MAX_CATALOGUE_ROWS = 5_000_000
@@ -58,10 +58,9 @@ def listener_features(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     Returns the rows and the number of distinct values per encoded column.
     """
     dated = rows.filter(F.col("date").isNotNull())
-    sizes = {}
-    for col, out in (("userid", "_u"), ("artistid", "_a"), ("date", "_d")):
-        dated, labels = frequency_index(dated, col, out)
-        sizes[col] = labels.count()
+    dated, labels = frequency_indices(dated, [("userid", "_u", None), ("artistid", "_a", None),
+                                              ("date", "_d", None)])
+    sizes = {r["column"]: r["count"] for r in labels.groupBy("column").count().collect()}
     feats = F.array(F.col("_u"), F.col("_a"), F.col("_d"))
     return dated.select("userid", "artistid", "date", feats.alias("features")), sizes
 
