@@ -25,7 +25,9 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     giving null.
     """
     if fmt == "csv":
-        raw = spark.read.schema(TEXT_HISTORY_SCHEMA).option("header", "true").csv(path)
+        raw = (spark.read.schema(TEXT_HISTORY_SCHEMA).option("header", "true")
+                    .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                    .csv(path))
         return raw.select(F.col("line_no").try_cast("long").alias("line_no"),
                           *[F.col(f).try_cast("double").alias(f) if f == "amount" else F.col(f)
                             for f in HISTORY_FIELDS])
