@@ -8,12 +8,19 @@ the profile's last location instead.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The state function runs in executor Python workers; shipping this module's code with
+# the function means executors need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = T.StructType([
     T.StructField("postcode", T.StringType()),
     T.StructField("transaction_dt", T.LongType()),
@@ -27,25 +34,33 @@ def _with_previous_schema(schema: T.StructType) -> T.StructType:
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    prev_postcode = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
-    prev_dt = pd.Series(pd.NA, index=pdf.index, dtype="Int64")
-    timed = pdf[pdf["transaction_dt"].notna()]
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="stable", ignore_index=True)
+    n = len(pdf)
+    prev_postcode = np.full(n, None, dtype=object)
+    prev_dt = np.full(n, np.nan)
+    times = pdf["transaction_dt"].to_numpy(dtype="float64", na_value=np.nan)
+    timed = np.flatnonzero(~np.isnan(times))
     if key[0] is not None and len(timed):
-        version = int(timed["profile_version"].iloc[0])
+        first = timed[0]
+        version = int(pdf["profile_version"].iat[first])
         if state.exists and state.get[2] == version:
             seed_postcode, seed_dt = state.get[0], state.get[1]
         else:
-            seed_postcode = timed["profile_postcode"].iloc[0]
-            seed_dt = timed["profile_transaction_dt"].iloc[0]
-        postcodes = [seed_postcode] + timed["postcode"].tolist()[:-1]
-        times = [seed_dt] + timed["transaction_dt"].tolist()[:-1]
-        prev_postcode.loc[timed.index] = [None if pd.isna(p) else p for p in postcodes]
-        prev_dt.loc[timed.index] = pd.array([None if pd.isna(t) else int(t) for t in times], dtype="Int64")
-        last = timed.iloc[-1]
-        last_postcode = None if pd.isna(last["postcode"]) else last["postcode"]
-        state.update((last_postcode, int(last["transaction_dt"]), version))
-    yield pdf.assign(prev_postcode=prev_postcode, prev_transaction_dt=prev_dt)
+            seed_postcode = pdf["profile_postcode"].iat[first]
+            seed_dt = pdf["profile_transaction_dt"].iat[first]
+        postcodes = pdf["postcode"].to_numpy(dtype=object)[timed]
+        prev_postcode[first] = None if pd.isna(seed_postcode) else seed_postcode
+        prev_dt[first] = np.nan if pd.isna(seed_dt) else float(seed_dt)
+        prev_postcode[timed[1:]] = postcodes[:-1]
+        prev_dt[timed[1:]] = times[timed[:-1]]
+        last_postcode = postcodes[-1]
+        state.update((None if pd.isna(last_postcode) else last_postcode, int(times[timed[-1]]), version))
+    pdf["prev_postcode"] = prev_postcode
+    pdf["prev_transaction_dt"] = prev_dt
+    yield pdf
 
 
 def stream_previous_location(enriched: DataFrame) -> DataFrame:
