@@ -11,8 +11,8 @@ from tallow.sources.store import VersionedTable
 from tallow.tables import read_table, table_path
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.stored_transactions(read_history(spark, table_path(tables_dir, "card_transactions")))
+def _stored(spark: SparkSession, tables_dir: str, columns=P.STORED_COLUMNS) -> DataFrame:
+    return P.stored_transactions(read_history(spark, table_path(tables_dir, "card_transactions")), columns)
 
 
 def load_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def genuine_recent_transactions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def card_spend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population deviation of each card's recent genuine amounts."""
-    return P.spend_stats(P.recent_genuine(_stored(spark, tables_dir)))
+    return P.spend_stats(P.recent_genuine(_stored(spark, tables_dir, P.PROFILE_INPUT_COLUMNS)))
 
 
 def card_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postcode and time of each card's newest GENUINE stored transaction."""
-    return P.last_transaction(P.recent_genuine(_stored(spark, tables_dir)))
+    return P.last_transaction(P.recent_genuine(_stored(spark, tables_dir, P.PROFILE_INPUT_COLUMNS)))
 
 
 def dedupe_card_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,13 +47,14 @@ def dedupe_card_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud profile of every card with GENUINE history."""
-    return P.card_profiles(_stored(spark, tables_dir), read_table(spark, tables_dir, "card_members"),
+    return P.card_profiles(_stored(spark, tables_dir, P.PROFILE_INPUT_COLUMNS),
+                           read_table(spark, tables_dir, "card_members"),
                            read_table(spark, tables_dir, "member_scores"))
 
 
 def card_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each card's genuine amounts."""
-    return P.amount_quantiles(_stored(spark, tables_dir))
+    return P.amount_quantiles(_stored(spark, tables_dir, ("amount", "status")))
 
 
 def import_member_scores_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

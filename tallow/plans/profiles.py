@@ -22,17 +22,24 @@ PROFILE_COLUMNS = ("card_id", "ucl", "postcode", "transaction_dt", "score", *MEM
 RECENT_DEPTH = 10
 
 
-def stored_transactions(raw: DataFrame) -> DataFrame:
+# Stored columns the profile plan reads.
+PROFILE_INPUT_COLUMNS = ("card_id", "transaction_dt", "amount", "postcode", "status")
+
+
+def stored_transactions(raw: DataFrame, columns=STORED_COLUMNS) -> DataFrame:
     """The stored transaction table: one row per (card_id, epoch second).
 
     Times are parsed strictly as ``dd-MM-yyyy HH:mm:ss`` UTC; unparsable lines are left
     out (see ``quarantined_history``).  Among lines sharing a key the largest
-    ``line_no`` wins with all its values, so repeated lines collapse.
+    ``line_no`` wins with all its values, so repeated lines collapse.  ``columns``
+    limits the stored columns produced (the key is always kept), so a consumer that
+    needs a few columns reads only those from the file.
     """
+    keep = [c for c in STORED_COLUMNS if c in columns or c in TRANSACTION_KEY]
     parsed = (raw.withColumn("transaction_dt", to_epoch_seconds("transaction_dt"))
                  .filter(F.col("transaction_dt").isNotNull())
-                 .select("line_no", *STORED_COLUMNS))
-    return latest_per_key(parsed, TRANSACTION_KEY, "line_no").select(*STORED_COLUMNS)
+                 .select("line_no", *keep))
+    return latest_per_key(parsed, TRANSACTION_KEY, "line_no").select(*keep)
 
 
 def quarantined_history(raw: DataFrame) -> DataFrame:

@@ -22,3 +22,27 @@ from tests.conftest import assert_same_rows
 def test_card_jobs_match_sql(spark, request, folder, job, sql, columns):
     tables = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables), sql, tables, columns)
+
+
+def test_amount_quantiles_within_rank_error(spark, sf01):
+    import math
+
+    from tests.conftest import duck_rows
+
+    got = {r.card_id: r for r in cards.card_amount_quantiles_approx(spark, sf01).collect()}
+    amounts = {}
+    for card_id, amount in duck_rows(
+            f"WITH {cards._STORED_SQL} SELECT card_id, amount FROM stored "
+            "WHERE status = 'GENUINE' AND amount IS NOT NULL", sf01):
+        amounts.setdefault(card_id, []).append(amount)
+    assert got.keys() == amounts.keys()
+    for card_id, values in amounts.items():
+        values.sort()
+        n = len(values)
+        row = got[card_id]
+        assert row.n == n
+        slack = max(1, 0.01 * n)
+        for q, value in ((0.5, row.p50), (0.95, row.p95)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if round(v, 6) == round(value, 6)]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack

@@ -38,3 +38,9 @@ def test_chart_top_n_is_trimmed_before_the_shuffle(spark, sf001):
 def test_recent_rows_are_trimmed_before_the_shuffle(spark, sf001):
     plan = cards.genuine_recent_transactions(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "Partial" in plan and "WindowGroupLimit" in plan
+
+
+def test_profiles_read_only_needed_history_columns(spark, sf001):
+    plan = _plan(cards.card_profiles(spark, sf001))
+    history_scan = [line for line in plan.split("\n") if "card_transactions.parquet" in line][0]
+    assert "pos_id" not in history_scan and "member_id" not in history_scan
