@@ -146,12 +146,22 @@ def _clickers(clicks: DataFrame) -> DataFrame:
     return clicks.filter(F.col("userid").isNotNull()).select("notificationid", "userid").distinct()
 
 
-def click_through(audience: DataFrame, clicks: DataFrame, notification_artists: DataFrame) -> DataFrame:
+def click_through(audience: DataFrame, clicks: DataFrame, notification_artists: DataFrame,
+                  denominator: str = "audience") -> DataFrame:
     """Click-through rate per (notification, artist) among users targeted for the artist.
 
     notified = distinct users targeted for the artist; clicked = those of them with a
     click on the notification (repeats once, null users ignored).
+
+    ``denominator='matched'`` is the literal form of the original job: audience rows are
+    left-joined to the clicks on their artist's notifications and grouped by the
+    clicked notification, so every clicked notification rates 1.0 and the rows without
+    a click form one group with a null notification rated 0.0.
     """
+    if denominator == "matched":
+        return _matched_click_through(audience, clicks, notification_artists)
+    if denominator != "audience":
+        raise ValueError("denominator must be 'audience' or 'matched'")
     targets = _targets(audience)
     notified = targets.groupBy("topartistid").agg(F.count(F.lit(1)).alias("notified"))
     pairs = notification_artists.select("notificationid", "artistid").distinct()
@@ -165,6 +175,20 @@ def click_through(audience: DataFrame, clicks: DataFrame, notification_artists:
                       "clicked", (F.col("clicked") / F.col("notified")).alias("ctr"))
 
 
+def _matched_click_through(audience: DataFrame, clicks: DataFrame,
+                           notification_artists: DataFrame) -> DataFrame:
+    clicked = (_clickers(clicks).join(notification_artists.select("notificationid", "artistid").distinct(),
+                                      "notificationid")
+               .select(F.col("notificationid"), F.col("artistid").alias("_ca"), F.col("userid").alias("_cu")))
+    rows = audience.join(clicked, (audience["topartistid"] == clicked["_ca"])
+                         & (audience["userid"] == clicked["_cu"]), "left")
+    grouped = rows.groupBy("notificationid").agg(F.first("_ca", ignorenulls=True).alias("artistid"),
+                                                 F.count(F.lit(1)).alias("notified"),
+                                                 F.count("_cu").alias("clicked"))
+    return grouped.select("notificationid", "artistid", "notified", "clicked",
+                          (F.col("clicked") / F.col("notified")).alias("ctr"))
+
+
 def top_notifications(ctr: DataFrame, n: int = TOP_NOTIFICATIONS) -> DataFrame:
     """The ``n`` best rates, by ctr descending, then notification and artist id.
 

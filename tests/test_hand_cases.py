@@ -154,6 +154,8 @@ def test_click_through_quarter(spark):
     na = spark.createDataFrame([("n1", "a"), ("n2", "zz")], "notificationid string, artistid string")
     got = TG.click_through(aud, clicks, na).collect()
     assert [(r.notificationid, r.notified, r.clicked, r.ctr) for r in got] == [("n1", 4, 1, 0.25)]
+    literal = {r.notificationid: r.ctr for r in TG.click_through(aud, clicks, na, "matched").collect()}
+    assert literal == {"n1": 1.0, None: 0.0}
 
 
 def test_tokens_and_stop_words(spark):
