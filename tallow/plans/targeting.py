@@ -182,7 +182,7 @@ def _matched_click_through(audience: DataFrame, clicks: DataFrame,
                .select(F.col("notificationid"), F.col("artistid").alias("_ca"), F.col("userid").alias("_cu")))
     rows = audience.join(clicked, (audience["topartistid"] == clicked["_ca"])
                          & (audience["userid"] == clicked["_cu"]), "left")
-    grouped = rows.groupBy("notificationid").agg(F.first("_ca", ignorenulls=True).alias("artistid"),
+    grouped = rows.groupBy("notificationid").agg(F.max("_ca").alias("artistid"),
                                                  F.count(F.lit(1)).alias("notified"),
                                                  F.count("_cu").alias("clicked"))
     return grouped.select("notificationid", "artistid", "notified", "clicked",

@@ -51,3 +51,14 @@ def test_classification_report(spark, sf01):
     assert rows[("decision_tree", "test")] + rows[("decision_tree", "train")] == total
     assert all(0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1 for r in out)
     assert any("rules" in line for line in lines) and any("confusion" in line for line in lines)
+
+
+def test_literal_forms(spark, sf01):
+    from tallow.plans import classify as C
+
+    rows = C.word_rows(C.confident_posts(spark.read.parquet(f"{sf01}/labelled_posts.parquet")))
+    literal, labels = C.feature_index(rows, word_source="link_color")
+    same = literal.filter("word_ind != least(link_ind, 2999)").count()
+    assert same == 0
+    split = C.split_by_post(literal, by=None)
+    assert split.count() == literal.count()
