@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallow.plans import profiles as P
 from tallow.session import scratch_path
 from tallow.sources.history import read_history
-from tallow.sources.store import VersionedTable
+from tallow.sources.store import VersionedTable, import_snapshot
 from tallow.tables import read_table, table_path
 
 
@@ -60,7 +60,7 @@ def card_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def import_member_scores_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the score snapshot as the new member score table, and read it back."""
     table = VersionedTable(spark, scratch_path(spark, "member_scores"))
-    table.publish(read_table(spark, tables_dir, "member_scores"))
+    import_snapshot(read_table(spark, tables_dir, "member_scores"), table)
     return table.read()
 
 

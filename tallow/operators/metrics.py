@@ -14,6 +14,15 @@ def confusion_counts(preds: DataFrame, label: str, prediction: str, out: str = "
     return preds.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias(out))
 
 
+def confusion_matrix(preds: DataFrame, label: str, prediction: str, labels) -> DataFrame:
+    """The confusion matrix in wide form: one row per true label and one count column
+    per predicted label, in the given label order (a pivot with known values needs no
+    extra pass to find them)."""
+    counts = confusion_counts(preds, label, prediction, "_n")
+    wide = counts.groupBy(label).pivot(prediction, list(labels)).agg(F.sum("_n"))
+    return wide.select(label, *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(v) for v in labels])
+
+
 def accuracy(preds: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """rows, correct, accuracy and accuracy_pct (percent rounded half up to 2 places)."""
     correct = F.count(F.when(F.col(label) == F.col(prediction), F.lit(1)))

@@ -61,6 +61,13 @@ def attach_profile(decoded: DataFrame, profiles: DataFrame) -> DataFrame:
     return decoded.join(prof, "card_id", "left")
 
 
+def lookup_profile(profiles: DataFrame, card_ids: DataFrame) -> DataFrame:
+    """Score, limit and last location of the given cards; nulls for cards without a
+    profile."""
+    cols = profiles.select("card_id", "score", "ucl", "postcode", "transaction_dt")
+    return card_ids.select("card_id").distinct().join(cols, "card_id", "left")
+
+
 def with_previous_location(enriched: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``prev_postcode`` and ``prev_transaction_dt`` to every row.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallow.plans.profiles import card_profiles
-from tallow.sources.store import VersionedTable, import_incremental, path_exists
+from tallow.sources.store import VersionedTable, import_incremental, import_snapshot, path_exists
 
 MEMBER_CHECK_COLUMN = "member_joining_dt"
 
@@ -46,6 +46,6 @@ def refresh_profiles(stored_history: DataFrame, member_source: DataFrame, score_
     import_incremental(member_source, store.members_path, MEMBER_CHECK_COLUMN)
     if not path_exists(store.spark, store.members_path):
         raise RuntimeError("card holder import produced no table")
-    store.scores.publish(score_source)
+    import_snapshot(score_source, store.scores)
     profiles = card_profiles(stored_history, store.members(), store.scores.read())
     return store.profiles.publish(profiles)

@@ -86,6 +86,12 @@ class VersionedTable:
         return path
 
 
+def import_snapshot(source: DataFrame, table: VersionedTable) -> str:
+    """Replace a table with a full copy of ``source`` (nulls kept) by publishing it as
+    the table's next version; returns the version folder."""
+    return table.publish(source)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table; existing files are never rewritten."""
     df.write.mode("append").parquet(path)

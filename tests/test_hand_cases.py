@@ -172,5 +172,7 @@ def test_metrics_hand_case(spark):
     per = {r.gender: r for r in M.class_metrics(preds, "gender", "prediction").collect()}
     assert per["a"].precision == 1.0 and per["b"].precision == pytest.approx(2 / 3)
     assert per["a"].recall == 0.5 and per["b"].recall == 1.0
+    wide = {r.gender: (r.a, r.b) for r in M.confusion_matrix(preds, "gender", "prediction", ["a", "b"]).collect()}
+    assert wide == {"a": (1, 1), "b": (0, 2)}
     w = M.weighted_metrics(M.class_metrics(preds, "gender", "prediction")).collect()[0]
     assert w.weighted_f1 == pytest.approx(0.733333, abs=1e-6)
