@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallow.functions import rules
 from tallow.functions.geo import distance_km

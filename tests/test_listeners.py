@@ -36,3 +36,17 @@ def test_targeting_job_reports_top_five(spark, sf001):
     assert len(top) <= 5
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     assert all(0.0 <= r.ctr <= 1.0 for r in top)
+
+
+def test_kmeans_cost_matches_brute_force(spark, sf001):
+    import numpy as np
+
+    features = listeners.listener_feature_vectors(spark, sf001)
+    points = np.array([r.features for r in features.collect()])
+    for row in listeners.listener_kmeans_sweep(spark, sf001).collect():
+        centres = np.array(row.centres)
+        dist = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        # The reported cost is measured before the last centre update, which can only
+        # lower it; the brute-force cost with the final centres is therefore no larger.
+        assert dist.sum() <= row.cost * (1 + 1e-9)
+        assert dist.sum() == pytest.approx(row.cost, rel=1e-2)

@@ -1,7 +1,7 @@
 import pytest
 
 from tallow.jobs import posts
-from tests.conftest import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import assert_same_rows
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -62,3 +62,9 @@ def test_literal_forms(spark, sf01):
     assert same == 0
     split = C.split_by_post(literal, by=None)
     assert split.count() == literal.count()
+
+
+def test_model_rules_are_printed(spark, sf001):
+    lines = posts.describe_gender_model(spark, sf001).orderBy("line_no").collect()
+    assert lines and "DecisionTreeClassificationModel" in lines[0].rule
+    assert any("If (feature" in r.rule for r in lines) or any("Predict" in r.rule for r in lines)
