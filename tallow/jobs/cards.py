@@ -16,8 +16,12 @@ def _stored(spark: SparkSession, tables_dir: str, columns=P.STORED_COLUMNS) -> D
 
 
 def load_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored transaction table keyed by (card_id, epoch second), latest line winning."""
-    return _stored(spark, tables_dir)
+    """Stored transaction table keyed by (card_id, epoch second), latest line winning;
+    published with the unparsable lines set aside, and read back."""
+    root = scratch_path(spark, "history")
+    raw = read_history(spark, table_path(tables_dir, "card_transactions"))
+    return P.publish_history(raw, VersionedTable(spark, f"{root}/stored"),
+                             VersionedTable(spark, f"{root}/quarantine"))
 
 
 def quarantine_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallow.jobs.cards import CARD_PROFILES_SQL, card_profiles
 from tallow.plans import fraud as FR
+from tallow.session import scratch_path
+from tallow.sources.store import VersionedTable
 from tallow.tables import read_table
 
 
@@ -30,8 +32,10 @@ def scored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed transactions of the decodable live messages."""
-    return FR.decoded_messages(_messages(spark, tables_dir))
+    """Typed transactions of the decodable live messages; the others are published to a
+    quarantine table."""
+    quarantine = VersionedTable(spark, scratch_path(spark, "message_quarantine"))
+    return FR.decode_and_set_aside(_messages(spark, tables_dir), quarantine)
 
 
 def quarantine_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

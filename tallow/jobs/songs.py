@@ -25,9 +25,10 @@ def _buckets(spark, tables_dir):
     return TR.slot_counts(_plays(spark, tables_dir), CHART_END)
 
 
-def parse_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Song plays of the usable log lines."""
-    return _plays(spark, tables_dir)
+def parse_play_log(spark: SparkSession, tables_dir: str, dropped: Observation | None = None) -> DataFrame:
+    """Song plays of the usable log lines; the dropped lines are counted into the
+    ``dropped`` observation while the plays are computed."""
+    return _plays(spark, tables_dir, dropped or Observation("play_log"))
 
 
 def song_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

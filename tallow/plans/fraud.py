@@ -44,6 +44,12 @@ def rejected_messages(messages: DataFrame, strict: bool = True) -> DataFrame:
     return tag_messages(messages, strict).filter(F.col("reason").isNotNull()).select("seq", "value", "reason")
 
 
+def decode_and_set_aside(messages: DataFrame, quarantine_table, strict: bool = True) -> DataFrame:
+    """Publish the undecodable messages with their reasons; return the decoded ones."""
+    quarantine_table.publish(rejected_messages(messages, strict))
+    return decoded_messages(messages, strict)
+
+
 def latest_postcodes(postcodes: DataFrame) -> DataFrame:
     """One coordinate row per postcode: its line with the largest ``line_no``."""
     return latest_per_key(postcodes.select("line_no", *POSTCODE_COLUMNS), ["postcode"], "line_no") \

@@ -48,6 +48,20 @@ def quarantined_history(raw: DataFrame) -> DataFrame:
                .select("line_no", "card_id", "transaction_dt"))
 
 
+def publish_history(raw: DataFrame, stored_table, quarantine_table) -> DataFrame:
+    """Load the history file: publish the stored table and the lines set aside.
+
+    The stored table is range-partitioned and sorted by (card_id, transaction_dt), so
+    its files hold card ranges and a lookup by card skips most of them.  Returns the
+    published stored table.
+    """
+    stored = stored_transactions(raw)
+    clustered = stored.repartitionByRange("card_id").sortWithinPartitions(*TRANSACTION_KEY)
+    stored_table.publish(clustered)
+    quarantine_table.publish(quarantined_history(raw))
+    return stored_table.read()
+
+
 def genuine_only(txns: DataFrame, status_col: str = "status") -> DataFrame:
     """Rows whose status is exactly GENUINE (case and spaces matter)."""
     return txns.filter(F.col(status_col) == F.lit(GENUINE))

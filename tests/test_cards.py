@@ -46,3 +46,20 @@ def test_amount_quantiles_within_rank_error(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if round(v, 6) == round(value, 6)]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_history_load_publishes_both_tables(spark, sf01):
+    from tallow.plans import profiles as P
+    from tallow.session import scratch_path
+    from tallow.sources.history import read_history
+    from tallow.sources.store import VersionedTable
+    from tests.conftest import spark_rows
+
+    root = scratch_path(spark, "load")
+    raw = read_history(spark, f"{sf01}/card_transactions.parquet")
+    stored = P.publish_history(raw, VersionedTable(spark, f"{root}/stored"), VersionedTable(spark, f"{root}/q"))
+    quarantined = VersionedTable(spark, f"{root}/q").read()
+    assert spark_rows(stored) == spark_rows(cards.load_card_history(spark, sf01))
+    assert quarantined.count() + raw.filter("transaction_dt is not null").count() >= raw.count()
+    reloaded = P.publish_history(raw, VersionedTable(spark, f"{root}/stored"), VersionedTable(spark, f"{root}/q"))
+    assert spark_rows(reloaded) == spark_rows(stored)

@@ -29,3 +29,14 @@ def test_listener_estimates_within_error(spark, sf01):
     assert all(got[k] >= 1 for k in got)
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
+
+
+def test_dropped_lines_are_counted(spark, sf01):
+    from pyspark.sql import Observation
+
+    from tests.conftest import duck_rows
+
+    dropped = Observation("dropped_lines")
+    kept = songs.parse_play_log(spark, sf01, dropped).count()
+    total = duck_rows("SELECT count(*) FROM play_log", sf01)[0][0]
+    assert dropped.get["dropped"] == total - kept
