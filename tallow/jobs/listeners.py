@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallow.plans import targeting as TG
@@ -76,6 +77,9 @@ def run_targeting(assigned: DataFrame, clicks: DataFrame, notification_artists:
     counts = TG.cohort_artist_counts(assigned)
     top_artists = TG.cohort_top_artists(counts)
     audience = TG.cohort_audience(assigned, top_artists)
+    if output_path is not None:
+        # Three reports read the audience; keep it rather than recompute it per report.
+        audience = audience.persist(StorageLevel.MEMORY_AND_DISK)
     ctr = TG.click_through(audience, clicks, notification_artists)
     top = TG.top_notifications(ctr)
     export = TG.audience_export(top, audience, clicks)

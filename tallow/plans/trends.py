@@ -51,13 +51,22 @@ def song_baseline(buckets: DataFrame) -> DataFrame:
     return agg.select("song_id", "buckets", (s1 / n).alias("bucket_mean"), sd.alias("bucket_sd"))
 
 
-def window_points(buckets: DataFrame, start: dt.date, end: dt.date, window_days: int = 1) -> DataFrame:
+def window_points(buckets: DataFrame, start: dt.date, end: dt.date, window_days: int = 1,
+                  x_axis: str = "slot") -> DataFrame:
     """Each bucket once per chart day d in [start, end] whose window holds it
-    (d - window_days <= date < d), with x = 100 * days into the window + slot."""
+    (d - window_days <= date < d).
+
+    With ``x_axis='slot'``, x = 100 * days into the window + slot; with ``'day'``, x is
+    the day into the window (the literal form of the original job, meaningful only for
+    windows of two or more days).
+    """
     chart_days = F.sequence(F.date_add("play_date", 1), F.date_add("play_date", window_days))
     pts = (buckets.withColumn("chart_day", F.explode(chart_days))
                   .filter(F.col("chart_day").between(F.lit(start), F.lit(end))))
-    x = F.datediff("play_date", F.date_sub("chart_day", window_days)) * 100 + F.col("slot")
+    days_in = F.datediff("play_date", F.date_sub("chart_day", window_days))
+    if x_axis not in ("slot", "day"):
+        raise ValueError("x_axis must be 'slot' or 'day'")
+    x = days_in * 100 + F.col("slot") if x_axis == "slot" else days_in
     return pts.select("song_id", "chart_day", x.alias("x"), F.col("plays").alias("y"))
 
 
@@ -85,7 +94,7 @@ def supported_days(points: DataFrame, start: dt.date, end: dt.date, on_sparse: s
 
 
 def trend_scores(buckets: DataFrame, start: dt.date, end: dt.date, window_days: int = 1,
-                 on_sparse: str = "stop", recency: bool = True) -> DataFrame:
+                 on_sparse: str = "stop", recency: bool = True, x_axis: str = "slot") -> DataFrame:
     """Slope and score of each song for each chart day it is supported on.
 
     Points whose plays equal the song mean, or whose weight rounds to 0, are dropped; a
@@ -94,9 +103,10 @@ def trend_scores(buckets: DataFrame, start: dt.date, end: dt.date, window_days:
     """
     keyed = buckets.repartition("song_id")
     baseline = song_baseline(keyed)
-    points = window_points(keyed, start, end, window_days)
+    points = window_points(keyed, start, end, window_days, x_axis)
     days = supported_days(points, start, end, on_sparse)
-    factor = recency_factor("x", window_days) if recency else F.lit(1)
+    position = F.col("x") * 100 if x_axis == "day" else F.col("x")
+    factor = recency_factor(position, window_days) if recency else F.lit(1)
     weighted = (points.join(days, ["song_id", "chart_day"])
                       .join(baseline.select("song_id", "bucket_mean", "bucket_sd"), "song_id")
                       .withColumn("w", weight_tenths("y", "bucket_mean", "bucket_sd", factor))

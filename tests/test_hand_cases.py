@@ -175,3 +175,13 @@ def test_metrics_hand_case(spark):
     assert wide == {"a": (1, 1), "b": (0, 2)}
     w = M.weighted_metrics(M.class_metrics(preds, "gender", "prediction")).collect()[0]
     assert w.weighted_f1 == pytest.approx(0.733333, abs=1e-6)
+
+
+def test_two_day_window_by_day(spark):
+    D23 = dt.date(2018, 12, 23)
+    rows = [("s", D23, x, y) for x, y in zip((0, 25, 50), (1, 2, 3))] + [("s", D24, x, y) for x, y in zip((0, 25, 50), (5, 6, 9))]
+    b = _buckets(spark, rows)
+    by_slot = TR.trend_scores(b, D25, D25, window_days=2, recency=False).collect()
+    by_day = TR.trend_scores(b, D25, D25, window_days=2, recency=False, x_axis="day").collect()
+    assert len(by_slot) == 1 and len(by_day) == 1
+    assert by_day[0].slope > 0 and by_slot[0].slope > 0
