@@ -21,8 +21,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("transaction_dt", T.StringType()),
 ])
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 REASON_NULL = "null"
 REASON_MALFORMED = "malformed"
@@ -30,8 +28,13 @@ REASON_UNKNOWN_KEY = "unknown_key"
 
 
 def _parsed(value: Column) -> Column:
-    return F.from_json(value, _PARSE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def _single_json_value(value: Column) -> Column:
+    """True when the text is exactly one JSON value: wrapped in brackets it must be an
+    array of one element, which rejects trailing text and concatenated objects."""
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
 
 
 def rejection_reason(value: Column | str, strict: bool = True) -> Column:
@@ -44,7 +47,7 @@ def rejection_reason(value: Column | str, strict: bool = True) -> Column:
     v = as_col(value)
     keys = F.json_object_keys(v)
     reason = (F.when(v.isNull(), F.lit(REASON_NULL))
-              .when(keys.isNull() | _parsed(v).getField(_CORRUPT).isNotNull(),
+              .when(keys.isNull() | ~F.coalesce(_single_json_value(v), F.lit(False)),
                     F.lit(REASON_MALFORMED)))
     if strict:
         allowed = F.array(*[F.lit(f) for f in MESSAGE_FIELDS])

@@ -82,10 +82,12 @@ def test_message_decoding(spark):
     # Made-up messages covering each rejection reason and a bare-number card id.
     values = [None, '{"card_id":"01","amount":1', '{"card_id":"01","score":5}',
               '{"card_id":123,"amount":2.5,"transaction_dt":"01-02-2018 00:00:00"}',
-              '{"card_id":"7","transaction_dt":"01/02-2018 00:00:00"}']
+              '{"card_id":"7","transaction_dt":"01/02-2018 00:00:00"}',
+              '{"card_id":"8"} trailing', '{"card_id":"8"}{"card_id":"9"}', '[1]']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "seq long, value string")
     tagged = df.select("seq", rejection_reason("value").alias("r"), *decode_fields("value")).collect()
-    assert [r.r for r in tagged] == ["null", "malformed", "unknown_key", None, None]
+    assert [r.r for r in tagged] == ["null", "malformed", "unknown_key", None, None,
+                                     "malformed", "malformed", "malformed"]
     assert (tagged[3].card_id, tagged[3].amount, tagged[3].transaction_dt) == ("123", 2.5, 1517443200)
     assert tagged[4].amount is None and tagged[4].transaction_dt is None
 
