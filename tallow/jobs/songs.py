@@ -79,6 +79,13 @@ def trending_chart_skip_sparse(spark: SparkSession, tables_dir: str) -> DataFram
     return TR.daily_chart(scores)
 
 
+def trending_song_chart_two_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily top-100 rising songs, each day's trend fitted through the slots of the two
+    preceding days (eight points at most) instead of one."""
+    scores = TR.trend_scores(_buckets(spark, tables_dir), CHART_START, CHART_END, window_days=2)
+    return TR.daily_chart(scores)
+
+
 def song_daily_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays per song per day over the whole log."""
     return TR.daily_play_counts(_plays(spark, tables_dir))

@@ -40,3 +40,16 @@ def test_dropped_lines_are_counted(spark, sf01):
     kept = songs.parse_play_log(spark, sf01, dropped).count()
     total = duck_rows("SELECT count(*) FROM play_log", sf01)[0][0]
     assert dropped.get["dropped"] == total - kept
+
+
+def test_two_day_chart_is_ranked(spark, sf01):
+    rows = songs.trending_song_chart_two_days(spark, sf01).collect()
+    assert rows
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.chart_day, []).append(r)
+    for day, entries in by_day.items():
+        entries.sort(key=lambda r: r.rank)
+        assert [r.rank for r in entries] == list(range(1, len(entries) + 1)) and len(entries) <= 100
+        scores = [round(r.score, 6) for r in entries]
+        assert scores == sorted(scores, reverse=True)
