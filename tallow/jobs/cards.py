@@ -106,14 +106,22 @@ SELECT card_id, postcode, transaction_dt FROM recent WHERE txrank = 1"""
 
 DISTINCT_MEMBERS_SQL = "SELECT DISTINCT * FROM card_members"
 
-CARD_PROFILES_SQL = f"""WITH {_STORED_SQL},
+def profile_ctes_sql(members_where: str = "TRUE") -> str:
+    """CTEs ending in ``profiles``: card profiles from the stored history, with the member
+    rows that satisfy ``members_where``."""
+    return f"""{_STORED_SQL},
 stats AS (SELECT card_id, avg(amount) + 3 * stddev_pop(amount) AS ucl FROM recent GROUP BY card_id),
 last AS (SELECT card_id, postcode, transaction_dt FROM recent WHERE txrank = 1),
-members AS (SELECT DISTINCT * FROM card_members)
-SELECT s.card_id, s.ucl, l.postcode, l.transaction_dt, ms.score, m.member_id, m.member_joining_dt,
-       m.card_purchase_dt, m.country, m.city
-FROM stats s JOIN last l USING (card_id)
-LEFT JOIN members m ON m.card_id = s.card_id
-LEFT JOIN member_scores ms ON ms.member_id = m.member_id"""
+members AS (SELECT DISTINCT * FROM card_members WHERE {members_where}),
+profiles AS (
+  SELECT s.card_id, s.ucl, l.postcode, l.transaction_dt, ms.score, m.member_id, m.member_joining_dt,
+         m.card_purchase_dt, m.country, m.city
+  FROM stats s JOIN last l USING (card_id)
+  LEFT JOIN members m ON m.card_id = s.card_id
+  LEFT JOIN member_scores ms ON ms.member_id = m.member_id
+)"""
+
+
+CARD_PROFILES_SQL = f"WITH {profile_ctes_sql()} SELECT * FROM profiles"
 
 MEMBER_SCORES_SQL = "SELECT member_id, score FROM member_scores"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallow.jobs.cards import CARD_PROFILES_SQL, card_profiles
+from tallow.jobs.cards import card_profiles, profile_ctes_sql
 from tallow.plans import fraud as FR
 from tallow.session import scratch_path
 from tallow.sources.store import VersionedTable
@@ -127,12 +127,7 @@ SELECT postcode, lat, lon, city, state_name, post_id FROM (
   SELECT *, row_number() OVER (PARTITION BY postcode ORDER BY line_no DESC) AS rn FROM postcodes)
 WHERE rn = 1"""
 
-_PROFILES_BODY = CARD_PROFILES_SQL.split("WITH ", 1)[1].rsplit("\nSELECT s.card_id", 1)
-_PROFILE_CTES = _PROFILES_BODY[0]
-_PROFILE_SELECT = "SELECT s.card_id" + _PROFILES_BODY[1]
-
-_SCORE_SQL = rf"""{_PROFILE_CTES},
-profiles AS ({_PROFILE_SELECT}),
+_SCORE_SQL = rf"""{profile_ctes_sql()},
 {_DECODE_SQL},
 enriched AS (
   SELECT d.*, p.ucl, p.score, p.postcode AS profile_postcode, p.transaction_dt AS profile_transaction_dt

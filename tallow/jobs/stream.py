@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallow.jobs import fraud as fraud_sql
-from tallow.jobs.cards import CARD_PROFILES_SQL, card_profiles
+from tallow.jobs.cards import card_profiles, profile_ctes_sql
 from tallow.plans import fraud as FR
 from tallow.plans import profiles as P
 from tallow.plans.refresh import ProfileStore, refresh_profiles
@@ -132,6 +132,6 @@ SELECT coalesce(p.card_id, s.card_id) AS card_id, p.ucl,
        p.score, p.member_id, p.member_joining_dt, p.card_purchase_dt, p.country, p.city
 FROM profiles p FULL OUTER JOIN state s ON s.card_id = p.card_id"""
 
-REFRESHED_PROFILES_SQL = CARD_PROFILES_SQL.replace(
-    "members AS (SELECT DISTINCT * FROM card_members)",
-    "members AS (SELECT DISTINCT * FROM card_members WHERE member_joining_dt IS NOT NULL)")
+# A first refresh imports only card holder rows with a joining time (the import mark).
+REFRESHED_PROFILES_SQL = f"""WITH {profile_ctes_sql("member_joining_dt IS NOT NULL")}
+SELECT * FROM profiles"""
