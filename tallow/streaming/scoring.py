@@ -110,8 +110,7 @@ def start_scoring(raw: DataFrame, profiles: DataFrame, coordinates: DataFrame, o
     spark = raw.sparkSession
     writer = (scored_stream(raw, profiles, coordinates, profile_version).writeStream
               .foreachBatch(_sink(spark, out, preview_rows))
-              .option("checkpointLocation", out.checkpoint)
-              .queryName(f"score_{abs(hash(out.root)) % 10**8}"))
+              .option("checkpointLocation", out.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     return writer.start()
 

@@ -96,3 +96,32 @@ def test_failed_refresh_keeps_previous_version(spark, sf01):
     with pytest.raises(Exception):
         refresh_profiles(stored, members, broken, store)
     assert store.profiles.versions() == [1]
+
+
+def test_state_moves_to_fraud_event(spark):
+    """A FRAUD message still becomes the card's last location for its next message."""
+    # Made-up messages for one card: the first is far over the limit.
+    folder = scratch_path(spark, "fraud-then-next")
+    msgs = [(1, '{"card_id":"c1","member_id":"m1","amount":99999.0,"pos_id":"p","postcode":"00001",'
+                '"transaction_dt":"01-02-2018 00:00:00"}'),
+            (2, '{"card_id":"c1","member_id":"m1","amount":10.0,"pos_id":"p","postcode":"00002",'
+                '"transaction_dt":"01-02-2018 10:00:00"}')]
+    for i, row in enumerate(msgs):
+        path = f"{folder}/part-{i}"
+        spark.createDataFrame([(*row, None)], "seq long, value string, arrived_at timestamp") \
+             .coalesce(1).write.parquet(path)
+        stamp = time.time() - 100 + i
+        for root, _, files in os.walk(path):
+            for f in files:
+                os.utime(os.path.join(root, f), (stamp, stamp))
+    # Travel from the profile's place (10 s before the second message) would be impossible.
+    profiles = spark.createDataFrame([("c1", 100.0, "00009", 1517479190, 500)],
+                                     "card_id string, ucl double, postcode string, transaction_dt long, score int")
+    coords = spark.createDataFrame([("00001", 0.0, 0.0), ("00002", 0.0, 1.0), ("00009", 10.0, 10.0)],
+                                   "postcode string, lat double, lon double")
+    outputs = S.StreamOutputs(scratch_path(spark, "fraud-then-next-out"))
+    counts = ST.run_scoring(spark, f"{folder}/*", profiles, coords, outputs, 1, files_per_trigger=1)
+    assert len([c for c in counts if c["rows"]]) == 2
+    got = {r.seq: r for r in S.read_scored(spark, outputs).collect()}
+    assert got[1].status == "FRAUD" and got[1].over_limit
+    assert got[2].impossible_travel is False and got[2].status == "GENUINE"
