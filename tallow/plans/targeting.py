@@ -153,7 +153,7 @@ def click_through(audience: DataFrame, clicks: DataFrame, notification_artists:
     notified = distinct users targeted for the artist; clicked = those of them with a
     click on the notification (repeats once, null users ignored).
 
-    ``denominator='matched'`` is the literal form of the original job: audience rows are
+    ``denominator='matched'`` is a compatibility mode: audience rows are
     left-joined to the clicks on their artist's notifications and grouped by the
     clicked notification, so every clicked notification rates 1.0 and the rows without
     a click form one group with a null notification rated 0.0.

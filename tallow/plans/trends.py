@@ -57,8 +57,8 @@ def window_points(buckets: DataFrame, start: dt.date, end: dt.date, window_days:
     (d - window_days <= date < d).
 
     With ``x_axis='slot'``, x = 100 * days into the window + slot; with ``'day'``, x is
-    the day into the window (the literal form of the original job, meaningful only for
-    windows of two or more days).
+    the day into the window (a compatibility mode, meaningful only for windows of two or
+    more days).
     """
     chart_days = F.sequence(F.date_add("play_date", 1), F.date_add("play_date", window_days))
     pts = (buckets.withColumn("chart_day", F.explode(chart_days))

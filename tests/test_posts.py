@@ -53,7 +53,7 @@ def test_classification_report(spark, sf01):
     assert any("rules" in line for line in lines) and any("confusion" in line for line in lines)
 
 
-def test_literal_forms(spark, sf01):
+def test_compatibility_modes(spark, sf01):
     from tallow.plans import classify as C
 
     rows = C.word_rows(C.confident_posts(spark.read.parquet(f"{sf01}/labelled_posts.parquet")))
