@@ -16,10 +16,13 @@ def weighted_slope(df: DataFrame, keys: Sequence[str], x: Column | str, y: Colum
 
     slope = (Sw*Swxy - Swx*Swy) / (Sw*Swxx - Swx^2).  Keys whose denominator is zero
     (fewer than two distinct x with weight) get no row.  With ``exact``, x, y and w must
-    be integral: the five sums are whole numbers and the cross products are formed in
-    38-digit decimals, so the slope is the exact ratio rounded once.
+    be integral: the five sums and their cross products are formed in 38-digit
+    decimals, so the slope is the exact ratio rounded once and large counts cannot
+    overflow.
     """
     xc, yc, wc = (F.col(c) if isinstance(c, str) else c for c in (x, y, w))
+    if exact:
+        xc, yc, wc = (c.cast(_EXACT) for c in (xc, yc, wc))
     sums = df.groupBy(*keys).agg(
         F.sum(wc).alias("_sw"), F.sum(wc * xc).alias("_swx"), F.sum(wc * yc).alias("_swy"),
         F.sum(wc * xc * xc).alias("_swxx"), F.sum(wc * xc * yc).alias("_swxy"))

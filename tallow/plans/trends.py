@@ -38,17 +38,20 @@ def song_baseline(buckets: DataFrame) -> DataFrame:
     """Per song: bucket count, mean plays per bucket and the sample standard deviation
     rounded to 0.1 (0 for a single bucket).
 
-    The variance comes from exact integer sums, (n*S2 - S1^2) / (n(n-1)), so the
-    rounding at half boundaries does not depend on summation order.
+    The variance comes from exact integer sums, (n*S2 - S1^2) / (n(n-1)), kept in
+    38-digit decimals so a song with billions of plays cannot overflow, and the rounding
+    at half boundaries does not depend on summation order.
     """
     n, s1, s2 = F.col("buckets"), F.col("_s1"), F.col("_s2")
+    plays = F.col("plays").cast(_EXACT)
     agg = buckets.groupBy("song_id").agg(F.count(F.lit(1)).alias("buckets"),
-                                         F.sum("plays").alias("_s1"),
-                                         F.sum(F.col("plays") * F.col("plays")).alias("_s2"))
+                                         F.sum(plays).alias("_s1"),
+                                         F.sum(plays * plays).alias("_s2"))
     num = n.cast(_EXACT) * s2.cast(_EXACT) - s1.cast(_EXACT) * s1.cast(_EXACT)
     den = n.cast(_EXACT) * (n - 1).cast(_EXACT)
     sd = F.when(n > 1, round1(F.sqrt(num.cast("double") / den.cast("double")))).otherwise(F.lit(0.0))
-    return agg.select("song_id", "buckets", (s1 / n).alias("bucket_mean"), sd.alias("bucket_sd"))
+    mean = s1.cast("double") / n.cast("double")
+    return agg.select("song_id", "buckets", mean.alias("bucket_mean"), sd.alias("bucket_sd"))
 
 
 def window_points(buckets: DataFrame, start: dt.date, end: dt.date, window_days: int = 1,
