@@ -10,7 +10,7 @@ from tallow.jobs.cards import card_profiles, profile_ctes_sql
 from tallow.plans import fraud as FR
 from tallow.plans import profiles as P
 from tallow.plans.refresh import ProfileStore, refresh_profiles
-from tallow.operators.upsert import upsert_columns, upsert_rows
+from tallow.operators.upsert import upsert_columns
 from tallow.session import scratch_path
 from tallow.sources.history import read_history
 from tallow.sources.store import VersionedTable
@@ -58,10 +58,7 @@ def score_transaction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_append_scored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored history with the stream's scored rows written over it by key."""
-    updates = S.read_history_updates(spark, _scored_run(spark, tables_dir))
-    base = _stored(spark, tables_dir)
-    return upsert_rows(base, updates.select(*P.STORED_COLUMNS, "seq"), P.TRANSACTION_KEY,
-                       F.lit(0).cast("long"), F.col("seq")).select(*P.STORED_COLUMNS)
+    return S.history_with_stream(spark, _stored(spark, tables_dir), _scored_run(spark, tables_dir))
 
 
 def _last_location(spark, tables_dir) -> DataFrame:

@@ -142,6 +142,18 @@ def read_history_updates(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     return BatchFolder(spark, out.history_updates).read(HISTORY_UPDATE_SCHEMA)
 
 
+def history_with_stream(spark: SparkSession, stored: DataFrame, out: StreamOutputs) -> DataFrame:
+    """The stored history with every row the stream saved written over it by key:
+    stream rows come after all stored rows, and the larger seq wins among them."""
+    from tallow.operators.upsert import upsert_rows
+    from tallow.plans.profiles import STORED_COLUMNS, TRANSACTION_KEY
+
+    updates = read_history_updates(spark, out).select(*STORED_COLUMNS, "seq")
+    merged = upsert_rows(stored.select(*STORED_COLUMNS), updates, TRANSACTION_KEY,
+                         F.lit(0).cast("long"), F.col("seq"))
+    return merged.select(*STORED_COLUMNS)
+
+
 def read_verdicts(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     return BatchFolder(spark, out.verdicts, fmt="text").read(T.StructType([T.StructField("value", T.StringType())]))
 
