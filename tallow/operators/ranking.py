@@ -73,9 +73,28 @@ def running_total(df: DataFrame, order_cols: Sequence[Column | str], value: Colu
 def ordered_positions(df: DataFrame, order_cols: Sequence[Column | str],
                       group_cols: Sequence[str] = (), out: str = "position") -> DataFrame:
     """Number rows 1, 2, 3, ... in the given total order, per group, without a
-    single-task window."""
-    ranked = running_total(df, order_cols, F.lit(1).cast("long"), group_cols, out)
-    return ranked.withColumn(out, F.col(out).cast("int"))
+    single-task window.
+
+    Rows are range-partitioned and sorted by (group, order); each row's place inside
+    its sorted partition comes from ``monotonically_increasing_id`` taken right after
+    the sort, and the result is checkpointed so every later pass sees the same
+    numbering.  A small table of per-(partition, group) counts and first ids turns
+    those places into positions, so the sorted rows are never shuffled again.
+    """
+    shared_dir(df.sparkSession)
+    keys = [*_cols(group_cols), *_cols(order_cols)]
+    ranged = (df.orderBy(*keys)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_idx", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    parts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
+                                                    F.min("_idx").alias("_first"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    cond = [ranged["_pid"] == offsets["_pid"]] + [ranged[g].eqNullSafe(offsets[g]) for g in group_cols]
+    joined = ranged.join(offsets, cond).select(ranged["*"], offsets["_first"], offsets["_offset"])
+    position = F.col("_offset") + (F.col("_idx") - F.col("_first")) + 1
+    return joined.withColumn(out, position.cast("int")).drop("_pid", "_idx", "_first", "_offset")
 
 
 def rank_with_gaps(df: DataFrame, col: str, out: str = "rank") -> DataFrame:
