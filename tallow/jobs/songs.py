@@ -121,53 +121,63 @@ baseline AS (
               / CAST(CAST(count(*) AS HUGEINT) * (count(*) - 1) AS DOUBLE)) + 0.5) / 10
               ELSE 0.0 END AS bucket_sd
   FROM buckets GROUP BY song_id
+)"""
+
+
+
+def _window_sql(window_days: int, tag: str = "") -> str:
+    """CTEs of the points, support and eligible chart days for a trailing window."""
+    points = "\n  UNION ALL\n".join(
+        f"  SELECT song_id, play_date + {k} AS chart_day, {100 * (window_days - k)} + slot AS x, plays AS y\n"
+        f"  FROM buckets WHERE play_date + {k} BETWEEN DATE '2018-12-25' AND DATE '2018-12-31'"
+        for k in range(1, window_days + 1))
+    return f"""
+points{tag} AS (
+{points}
 ),
-points AS (
-  SELECT song_id, play_date + 1 AS chart_day, slot AS x, plays AS y FROM buckets
-  WHERE play_date + 1 BETWEEN DATE '2018-12-25' AND DATE '2018-12-31'
-),
-support AS (SELECT song_id, chart_day, count(*) AS n FROM points GROUP BY ALL),
-days AS (SELECT CAST(d AS DATE) AS chart_day
+support{tag} AS (SELECT song_id, chart_day, count(*) AS n FROM points{tag} GROUP BY ALL),
+days{tag} AS (SELECT CAST(d AS DATE) AS chart_day
          FROM generate_series(TIMESTAMP '2018-12-25', TIMESTAMP '2018-12-31', INTERVAL 1 DAY) t(d)),
-grid AS (
-  SELECT s.song_id, days.chart_day, coalesce(sp.n, 0) AS n
-  FROM (SELECT DISTINCT song_id FROM support) s CROSS JOIN days
-  LEFT JOIN support sp ON sp.song_id = s.song_id AND sp.chart_day = days.chart_day
+grid{tag} AS (
+  SELECT s.song_id, g.chart_day, coalesce(sp.n, 0) AS n
+  FROM (SELECT DISTINCT song_id FROM support{tag}) s CROSS JOIN days{tag} g
+  LEFT JOIN support{tag} sp ON sp.song_id = s.song_id AND sp.chart_day = g.chart_day
 ),
-stops AS (SELECT song_id, min(chart_day) FILTER (WHERE n < 3) AS stop_day FROM grid GROUP BY song_id),
-eligible_stop AS (
-  SELECT sp.song_id, sp.chart_day FROM support sp JOIN stops USING (song_id)
+stops{tag} AS (SELECT song_id, min(chart_day) FILTER (WHERE n < 3) AS stop_day FROM grid{tag} GROUP BY song_id),
+eligible_stop{tag} AS (
+  SELECT sp.song_id, sp.chart_day FROM support{tag} sp JOIN stops{tag} USING (song_id)
   WHERE sp.n >= 3 AND (stop_day IS NULL OR sp.chart_day < stop_day)
 ),
-eligible_skip AS (SELECT song_id, chart_day FROM support WHERE n >= 3)"""
+eligible_skip{tag} AS (SELECT song_id, chart_day FROM support{tag} WHERE n >= 3)"""
 
 
-def _scores_sql(eligible: str) -> str:
+def _scores_sql(eligible: str, tag: str = "", window_days: int = 1) -> str:
     return f"""
-weighted_{eligible} AS (
+weighted_{eligible}{tag} AS (
   SELECT p.song_id, p.chart_day, p.x, p.y, b.bucket_sd,
          floor(10 * (abs(b.bucket_sd / (p.y - b.bucket_mean))
-               * CASE WHEN p.x / 100.0 <= 0.4 THEN 1 WHEN p.x / 100.0 <= 0.6 THEN 4
-                      WHEN p.x / 100.0 <= 0.8 THEN 8 ELSE 16 END) + 0.5) AS w
-  FROM points p JOIN {eligible} e USING (song_id, chart_day) JOIN baseline b USING (song_id)
+               * CASE WHEN p.x / {100.0 * window_days} <= 0.4 THEN 1 WHEN p.x / {100.0 * window_days} <= 0.6 THEN 4
+                      WHEN p.x / {100.0 * window_days} <= 0.8 THEN 8 ELSE 16 END) + 0.5) AS w
+  FROM points{tag} p JOIN {eligible}{tag} e USING (song_id, chart_day) JOIN baseline b USING (song_id)
   WHERE p.y <> b.bucket_mean
 ),
-sums_{eligible} AS (
+sums_{eligible}{tag} AS (
   SELECT song_id, chart_day, bucket_sd,
          CAST(sum(w) AS HUGEINT) AS sw, CAST(sum(w * x) AS HUGEINT) AS swx,
          CAST(sum(w * y) AS HUGEINT) AS swy, CAST(sum(w * x * x) AS HUGEINT) AS swxx,
          CAST(sum(w * x * y) AS HUGEINT) AS swxy
-  FROM weighted_{eligible} WHERE w > 0 GROUP BY ALL
+  FROM weighted_{eligible}{tag} WHERE w > 0 GROUP BY ALL
 ),
-scores_{eligible} AS (
+scores_{eligible}{tag} AS (
   SELECT song_id, chart_day,
          CAST(sw * swxy - swx * swy AS DOUBLE) / CAST(sw * swxx - swx * swx AS DOUBLE) AS slope,
          CAST(sw * swxy - swx * swy AS DOUBLE) / CAST(sw * swxx - swx * swx AS DOUBLE) * bucket_sd AS score
-  FROM sums_{eligible} WHERE sw * swxx - swx * swx <> 0
+  FROM sums_{eligible}{tag} WHERE sw * swxx - swx * swx <> 0
 )"""
 
 
-_TREND_SQL = f"{_PLAYS_SQL},{_scores_sql('eligible_stop')},{_scores_sql('eligible_skip')}"
+_TREND_SQL = (f"{_PLAYS_SQL},{_window_sql(1)},{_scores_sql('eligible_stop')},{_scores_sql('eligible_skip')},"
+              f"{_window_sql(2, '_2d')},{_scores_sql('eligible_stop', '_2d', 2)}")
 
 
 def _chart_sql(scores: str) -> str:
@@ -184,4 +194,5 @@ BASELINE_SQL = f"WITH {_PLAYS_SQL} SELECT * FROM baseline"
 TREND_SCORES_SQL = f"WITH {_TREND_SQL} SELECT * FROM scores_eligible_stop"
 TRENDING_CHART_SQL = _chart_sql("scores_eligible_stop")
 TRENDING_CHART_SKIP_SQL = _chart_sql("scores_eligible_skip")
+TRENDING_CHART_TWO_DAYS_SQL = _chart_sql("scores_eligible_stop_2d")
 DAILY_PLAYS_SQL = f"WITH {_PLAYS_SQL} SELECT song_id, play_date, count(*) AS plays FROM plays GROUP BY ALL"

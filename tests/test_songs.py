@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duck_rows, spark_rows
     (songs.song_trend_scores, songs.TREND_SCORES_SQL),
     (songs.trending_song_chart, songs.TRENDING_CHART_SQL),
     (songs.trending_chart_skip_sparse, songs.TRENDING_CHART_SKIP_SQL),
+    (songs.trending_song_chart_two_days, songs.TRENDING_CHART_TWO_DAYS_SQL),
     (songs.song_daily_play_counts, songs.DAILY_PLAYS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
