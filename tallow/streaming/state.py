@@ -46,8 +46,9 @@ def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
     if key[0] is not None and len(timed):
         first = timed[0]
         version = int(pdf["profile_version"].iat[first])
-        if state.exists and state.get[2] == version:
-            seed_postcode, seed_dt = state.get[0], state.get[1]
+        held = state.get if state.exists else None
+        if held is not None and held[2] == version:
+            seed_postcode, seed_dt = held[0], held[1]
         else:
             seed_postcode = pdf["profile_postcode"].iat[first]
             seed_dt = pdf["profile_transaction_dt"].iat[first]
