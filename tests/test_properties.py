@@ -40,3 +40,20 @@ def test_upsert_columns_matches_python(spark, base, updates):
     want = {k: (updates[k] if k in updates else x, y) for k, (x, y) in base.items()}
     want.update({k: (v, None) for k, v in updates.items() if k not in base})
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(data=st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.integers(-100, 100)),
+                     min_size=1, max_size=40, unique=True))
+def test_ordered_positions_match_row_number(spark, data):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tallow.operators.ranking import ordered_positions
+
+    df = spark.createDataFrame(data, "g string, v int")
+    from tests.conftest import spark_rows
+
+    got = ordered_positions(df, [F.col("v").desc()], group_cols=["g"], out="p")
+    plain = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    assert spark_rows(got) == spark_rows(plain)
