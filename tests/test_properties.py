@@ -57,3 +57,22 @@ def test_ordered_positions_match_row_number(spark, data):
     got = ordered_positions(df, [F.col("v").desc()], group_cols=["g"], out="p")
     plain = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert spark_rows(got) == spark_rows(plain)
+
+
+@settings(max_examples=8, deadline=None)
+@given(data=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 9))),
+                     min_size=1, max_size=40),
+       block=st.integers(1, 16))
+def test_previous_values_match_lag(spark, data, block):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tallow.operators.sequence import previous_values
+    from tests.conftest import spark_rows
+
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(data)], "seq long, k string, v int")
+    eligible = F.col("v").isNotNull()
+    got = previous_values(df, "k", "seq", ["v"], "p_", block, eligible).filter(eligible).select("seq", "p_v")
+    w = Window.partitionBy("k").orderBy("seq")
+    plain = df.filter(eligible).select("seq", F.lag("v").over(w).alias("p_v"))
+    assert spark_rows(got) == spark_rows(plain)
