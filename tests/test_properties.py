@@ -76,3 +76,23 @@ def test_previous_values_match_lag(spark, data, block):
     w = Window.partitionBy("k").orderBy("seq")
     plain = df.filter(eligible).select("seq", F.lag("v").over(w).alias("p_v"))
     assert spark_rows(got) == spark_rows(plain)
+
+
+@settings(max_examples=8, deadline=None)
+@given(points=st.lists(st.tuples(st.integers(0, 75), st.integers(0, 1000), st.integers(1, 500)),
+                       min_size=2, max_size=8))
+def test_weighted_slope_matches_least_squares(spark, points):
+    import numpy as np
+    import pytest
+
+    from tallow.operators.regression import weighted_slope
+
+    xs = {x for x, _, _ in points}
+    df = spark.createDataFrame([("s", x, y, w) for x, y, w in points], "k string, x int, y long, w long")
+    got = weighted_slope(df, ["k"], "x", "y", "w", exact=True).collect()
+    if len(xs) < 2:
+        assert got == []
+        return
+    x, y, w = (np.array(c, dtype=float) for c in zip(*points))
+    slope = np.polyfit(x, y, 1, w=np.sqrt(w))[0]
+    assert got[0].slope == pytest.approx(slope, rel=1e-9, abs=1e-9)
