@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tallow.functions.text import default_stop_words, words
+from tallow.functions.text import ENGLISH_STOP_WORDS, words
 from tallow.functions.timefmt import date_epoch_seconds, to_date_strict, transaction_key, utc_date
 from tallow.functions.trend import recency_factor, round1, weight_tenths
 
@@ -46,7 +46,7 @@ def test_words_keep_ascii_word_characters(spark):
 
 
 def test_stop_word_list_is_spark_default():
-    stops = default_stop_words()
+    stops = ENGLISH_STOP_WORDS
     assert len(stops) == 181 and "the" in stops and "cat" not in stops
 
 
