@@ -97,9 +97,12 @@ def repeated_windows(documents: DataFrame, length: int = 50, anchor_words: int =
     shared = (seeds.groupBy("anchor").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"),
                                           F.min("context").alias("low"), F.max("context").alias("high"))
                    .filter("owner < other").select("anchor", "owner", (F.col("low") != F.col("high")).alias("mixed")))
-    met = seeds.join(shared, "anchor").filter("mixed or doc_id > owner").drop("context").checkpoint()
+    met = seeds.join(shared, "anchor").filter("mixed or doc_id > owner").checkpoint()
+    # copies agree around an anchor, so only the first document of each kind is looked into
+    first = met.filter("mixed").groupBy("anchor", "context").agg(F.min("doc_id").alias("first_id"))
+    unlike = met.filter("mixed").drop("owner", "mixed").join(first, ["anchor", "context"])
 
-    runs = met.filter("mixed").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("runs"))
+    runs = unlike.filter("doc_id = first_id").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("runs"))
     windows = (texts.join(runs.hint("shuffle_hash"), "doc_id")
                     .mapInArrow(partial(_windows, length=length), "anchor long, window long, doc_id long, first int"))
     windows = windows.checkpoint()
@@ -108,7 +111,8 @@ def repeated_windows(documents: DataFrame, length: int = 50, anchor_words: int =
     single = windows.join(owners, ["anchor", "window"]).filter("doc_id > owner").select(
         "doc_id", "first", F.lit(1).alias("windows"))
     whole = met.filter("not mixed").select("doc_id", "first", "windows")
-    return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    copied = unlike.filter("doc_id > first_id").select("doc_id", "first", "windows")
+    return whole.union(copied).union(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, names: list[str]) -> Iterator[pa.RecordBatch]:
