@@ -15,10 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallow.llm.components import connected_components
+from tallow.llm.sending import received, send
 from tallow.llm.words import Words, in_chunks, mix, run_hashes, split_words
 from tallow.session import shared_dir
 
@@ -28,6 +29,8 @@ MORE_ORDERS = (2, 3)
 COMMON = 24
 #: At most so many common n-grams are moved to the end of the first order (8 bytes each).
 MOST_COMMON = 1 << 20
+#: Bits of the filter that tells tasks whose whole sets are needed.
+FILTER_BITS = 1 << 26
 
 
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +123,12 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common) -
                  pa.array(np.repeat(sizes, sizes)[wanted], pa.int32())], ["token", "node", "size"])
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """The whole n-gram set of each text, as 8-byte values in the second order."""
+def _whole_sets(batches: Iterator[pa.RecordBatch], n: int, wanted) -> Iterator[pa.RecordBatch]:
+    """The whole n-gram sets of the wanted texts, as 8-byte values in the second order."""
+    wanted = received(wanted)
     for batch in batches:
+        place = batch.column("doc_id").to_numpy() % FILTER_BITS
+        batch = batch.filter(pa.array((wanted[place >> 3] >> (place & 7)) & 1 == 1))
         for chunk in in_chunks(batch):
             hashes, bounds = ngram_sets(split_words(chunk.column("text"), lower=True), n)
             keys = set_keys(hashes, bounds)
@@ -159,6 +165,18 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _wanted_documents(nodes: DataFrame, picked: DataFrame):
+    """A bit for each document whose set is needed; others that share one are sent in vain."""
+    place = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1
+    parts = (nodes.join(picked, "node", "left_semi").select(place.alias("place"))
+                  .groupBy(F.bitmap_bucket_number("place").alias("part"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow())
+    wanted = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
+        wanted[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return send(nodes.sparkSession, wanted.reshape(-1))
+
+
 def _common_tokens(spark: SparkSession, survey: DataFrame):
     rows = (survey.filter("token is not null").groupBy("token").agg(F.sum("n_docs").alias("n"))
                   .filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "token").limit(MOST_COMMON)
@@ -167,12 +185,30 @@ def _common_tokens(spark: SparkSession, survey: DataFrame):
     return spark.sparkContext.broadcast(np.sort(tokens.view(np.uint64)))
 
 
-def _matches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that link, by their whole sets."""
+def _least_shared(a_size: str, b_size: str, percent: int) -> Column:
+    """N-grams that both prefixes of a linked pair share, whichever of the two ends first."""
+    overlap = F.ceil((F.col(a_size) + F.col(b_size)) * percent / F.lit(100 + percent))
+    return overlap - F.greatest(*(F.ceil(F.col(size) * percent / F.lit(100)) - 1 for size in (a_size, b_size)))
+
+
+def _sizes_fit(a_size: str, b_size: str, percent: int) -> Column:
+    return F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * percent
+
+
+def _matches(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs of nodes that link, by their whole sets.
+
+    The texts are read once more, and only the sets that occur in a pair leave their task.
+    """
+    pairs = pairs.select("a", "b").checkpoint()
+    picked = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    sets = (texts.filter("doc_id is not null")
+                 .mapInArrow(partial(_whole_sets, n=n, wanted=_wanted_documents(nodes, picked)), "node long, tokens binary")
+                 .checkpoint())
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
     right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_tokens", "b_tokens")
-                 .mapInArrow(partial(_verify, percent=percent), "a long, b long"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "a_tokens", "b_tokens")
+                 .mapInArrow(partial(_verify, percent=percent), "a long, b long").distinct().checkpoint())
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -201,18 +237,19 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
     by_token = Window.partitionBy("token")
     shared = (texts.filter("doc_id is not null")
                    .mapInArrow(partial(_prefixes, n=n, percent=percent, common=common), "token long, node long, size int")
-                   .withColumn("pivot", F.min("node").over(by_token))
+                   .withColumn("pivot", F.min(F.struct("node", "size")).over(by_token))
                    .withColumn("other", F.max("node").over(by_token))
-                   .filter("pivot != other").drop("other").distinct().checkpoint())
+                   .filter("pivot.node != other")
+                   .select("token", "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size"))
+                   .distinct().checkpoint())
 
     nodes = rows.filter("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    best = (shared.filter("node != pivot").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("n"))
+    # a first partner need only be likely: what it misses is found below
+    best = (shared.filter("node != pivot").filter(_sizes_fit("size", "pivot_size", percent))
+                  .groupBy("node", "pivot", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
+                  .filter(F.col("n") * 3 >= _least_shared("size", "pivot_size", percent))
                   .groupBy("node").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")))
-    wanted = shared.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
-    sets = (texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
-                 .mapInArrow(partial(_whole_sets, n=n), "node long, tokens binary")
-                 .dropDuplicates(["node"]).checkpoint())
-    first = _matches(best.select(F.col("node").alias("a"), F.col("pivot").alias("b")), sets, percent).checkpoint()
+    first = _matches(best.select(F.col("node").alias("a"), F.col("pivot").alias("b")), texts, nodes, n, percent)
     classes = connected_components(first)
 
     tokens = (shared.select("token", "node", "size").join(classes, "node", "left")
@@ -226,15 +263,12 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
     every = mixed.select("token", F.col("node").alias("b"), F.col("size").alias("b_size"),
                          F.col("class").alias("b_class"), (F.col("class") == F.col("main")).alias("b_main"))
     fits = ((F.col("a_class") != F.col("b_class")) & (F.col("b_main") | (F.col("a") < F.col("b")))
-            & (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent))
-    # n-grams that both prefixes must share, whichever of the two ends first
-    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * percent / F.lit(100 + percent))
-    rest = [F.ceil(F.col(size) * percent / F.lit(100)) - 1 for size in ("a_size", "b_size")]
+            & _sizes_fit("a_size", "b_size", percent))
     candidates = (few.join(every, (few["token"] == every["token"]) & fits)
                      .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                     .agg(F.count(F.lit(1)).alias("n"), F.max(overlap - F.greatest(*rest)).alias("least"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.max(_least_shared("a_size", "b_size", percent)).alias("least"))
                      .filter("n >= least"))
-    links = first.union(_matches(candidates, sets, percent))
+    links = first.union(_matches(candidates, texts, nodes, n, percent))
     classes = connected_components(links)
 
     members = nodes.join(classes, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("class"))
