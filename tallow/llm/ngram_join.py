@@ -26,7 +26,7 @@ from tallow.session import shared_dir
 #: Orders that a candidate pair must pass besides the first one.
 MORE_ORDERS = (2, 3)
 #: An n-gram counts as common from this many documents on, as far as tasks see it repeat.
-COMMON = 24
+COMMON = 10
 #: At most so many common n-grams are moved to the end of the first order (8 bytes each).
 MOST_COMMON = 1 << 20
 #: Bits of the filter that tells tasks whose whole sets are needed.
@@ -89,7 +89,7 @@ def _survey(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
         values = np.sort(np.concatenate(repeated)) if repeated else np.zeros(0, np.uint64)
         starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, int)
         counts = np.diff(np.r_[starts, len(values)])
-        often = counts >= 3
+        often = counts >= 2
         rows = int(often.sum())
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(rows, pa.int64())] * 3 + [pa.array(values[starts][often].view(np.int64)),
@@ -222,7 +222,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
     ``doc_id`` are one document with several texts.
 
     Equal sets are one node from the start.  Each node is first compared with one partner,
-    the node it shares most prefix n-grams with among the first of each n-gram; what links
+    a document near the middle of the family that it shares prefix n-grams with; what links
     becomes one class.  Then only pairs from different classes are left, so a large
     family of near copies is never expanded into all its pairs.
     """
@@ -237,15 +237,17 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
     by_token = Window.partitionBy("token")
     shared = (texts.filter("doc_id is not null")
                    .mapInArrow(partial(_prefixes, n=n, percent=percent, common=common), "token long, node long, size int")
-                   .withColumn("pivot", F.min(F.struct("node", "size")).over(by_token))
-                   .withColumn("other", F.max("node").over(by_token))
-                   .filter("pivot.node != other")
-                   .select("token", "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size"))
-                   .distinct().checkpoint())
+                   .withColumn("low", F.min("node").over(by_token)).withColumn("high", F.max("node").over(by_token))
+                   .filter("low != high").select("token", "node", "size").distinct().checkpoint())
+    # a document whose n-grams mostly occur elsewhere is near the middle of its family
+    middle = shared.groupBy("node", "size").agg((F.count(F.lit(1)) / F.col("size")).alias("share"))
+    pivots = (shared.join(middle, ["node", "size"]).groupBy("token")
+                    .agg(F.max(F.struct("share", "node", "size")).alias("pivot"))
+                    .select("token", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")))
 
     nodes = rows.filter("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     # a first partner need only be likely: what it misses is found below
-    best = (shared.filter("node != pivot").filter(_sizes_fit("size", "pivot_size", percent))
+    best = (shared.join(pivots, "token").filter("node != pivot").filter(_sizes_fit("size", "pivot_size", percent))
                   .groupBy("node", "pivot", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
                   .filter(F.col("n") * 3 >= _least_shared("size", "pivot_size", percent))
                   .groupBy("node").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")))
