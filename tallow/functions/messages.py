@@ -28,13 +28,19 @@ REASON_UNKNOWN_KEY = "unknown_key"
 
 
 def _parsed(value: Column) -> Column:
-    return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def _single_json_value(value: Column) -> Column:
-    """True when the text is exactly one JSON value: wrapped in brackets it must be an
-    array of one element, which rejects trailing text and concatenated objects."""
-    return F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    """True when the text is exactly one JSON value in double quotes.
+
+    In brackets it must be an array of one element, and of two with another one after it,
+    which rejects trailing text, a closing bracket too many and concatenated objects.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    broken = F.from_json(value, "_broken string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_broken"})
+    return alone & followed & broken.getField("_broken").isNull()
 
 
 def rejection_reason(value: Column | str, strict: bool = True) -> Column:

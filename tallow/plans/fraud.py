@@ -16,7 +16,6 @@ from tallow.functions import rules
 from tallow.functions.geo import distance_km
 from tallow.functions.messages import MESSAGE_FIELDS, decode_fields, encode_verdict, rejection_reason
 from tallow.functions.timefmt import utc_date
-from tallow.operators.joins import bounded_broadcast
 from tallow.operators.sequence import DEFAULT_BLOCK, previous_values
 from tallow.operators.upsert import latest_per_key
 
@@ -24,8 +23,6 @@ TRANSACTION_COLUMNS = ("seq", *MESSAGE_FIELDS)
 FLAG_COLUMNS = ("over_limit", "low_score", "impossible_travel")
 SCORED_COLUMNS = (*TRANSACTION_COLUMNS, *FLAG_COLUMNS, "status")
 POSTCODE_COLUMNS = ("postcode", "lat", "lon", "city", "state_name", "post_id")
-# The postcode file is a fixed national list; this bounds what is broadcast.
-MAX_POSTCODES = 2_000_000
 
 
 def tag_messages(messages: DataFrame, strict: bool = True) -> DataFrame:
@@ -95,7 +92,7 @@ def with_previous_location(enriched: DataFrame, block: int = DEFAULT_BLOCK) -> D
 
 def with_travel(rows: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add ``km`` between the postcode and the previous postcode, and ``gap_seconds``."""
-    coords = bounded_broadcast(coordinates.select("postcode", "lat", "lon"), MAX_POSTCODES)
+    coords = coordinates.select("postcode", "lat", "lon")
     here = coords.select(F.col("postcode").alias("_here"), F.col("lat").alias("_lat1"),
                          F.col("lon").alias("_lon1"))
     there = coords.select(F.col("postcode").alias("_there"), F.col("lat").alias("_lat2"),

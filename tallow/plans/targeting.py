@@ -20,13 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallow.functions.timefmt import COMPACT_DATE_FORMAT, date_epoch_seconds, to_date_strict
-from tallow.operators.joins import bounded_broadcast
 from tallow.operators.ranking import frequency_indices, ordered_positions, rank_with_gaps, rows_at_group_max
 
-# Song catalogue rows shipped whole to every task at most.
-MAX_CATALOGUE_ROWS = 5_000_000
-# Top-artist rows (cohorts x ties) shipped whole to every task at most.
-MAX_TOP_ARTIST_ROWS = 1_000_000
 SWEEP_KS = (2, 4, 6, 8, 10, 12, 14, 16)
 TOP_NOTIFICATIONS = 5
 
@@ -47,7 +42,7 @@ def song_catalogue(song_artists: DataFrame) -> DataFrame:
 def activity_with_artists(prepared: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Listening rows with their artists: a song with k artists gives k rows; rows with
     an unknown or null song vanish."""
-    cat = bounded_broadcast(catalogue, MAX_CATALOGUE_ROWS)
+    cat = catalogue
     return prepared.join(cat, "songid").select("userid", "songid", "date", "artistid")
 
 
@@ -126,8 +121,7 @@ def cohort_audience(assigned: DataFrame, top: DataFrame) -> DataFrame:
     """Distinct (userid, cohort, topartistid): each listener with the top artists of
     each of their cohorts."""
     users = assigned.select("userid", "cohort").distinct()
-    tops = bounded_broadcast(top.select("cohort", F.col("artistid").alias("topartistid")),
-                             MAX_TOP_ARTIST_ROWS)
+    tops = top.select("cohort", F.col("artistid").alias("topartistid"))
     return users.join(tops, "cohort").select("userid", "cohort", "topartistid").distinct()
 
 
@@ -227,8 +221,7 @@ def listener_artist_affinity(rows: DataFrame) -> DataFrame:
 
 def catalogue_coverage(activity: DataFrame, song_artists: DataFrame) -> DataFrame:
     """Per activity date: rows, and rows whose song has a known artist."""
-    known = bounded_broadcast(song_catalogue(song_artists).select("songid").distinct()
-                              .withColumn("_known", F.lit(True)), MAX_CATALOGUE_ROWS)
+    known = song_catalogue(song_artists).select("songid").distinct().withColumn("_known", F.lit(True))
     dated = activity.select(to_date_strict("date_orig", COMPACT_DATE_FORMAT).alias("play_date"), "songid")
     return (dated.join(known, "songid", "left")
                  .groupBy("play_date")

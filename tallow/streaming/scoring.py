@@ -9,7 +9,6 @@ neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from tallow.streaming.batches import BatchFolder
 from tallow.streaming.source import TRIGGER_INTERVAL
 from tallow.streaming.state import stream_previous_location
 
-log = logging.getLogger("tallow.stream")
-
 SCORED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("card_id", T.StringType()),
     T.StructField("member_id", T.StringType()), T.StructField("amount", T.DoubleType()),
@@ -83,7 +80,7 @@ class StreamOutputs:
         return f"{self.root}/verdicts"
 
 
-def _sink(spark: SparkSession, out: StreamOutputs, preview_rows: int):
+def _sink(spark: SparkSession, out: StreamOutputs):
     scored_dir = BatchFolder(spark, out.scored)
     history_dir = BatchFolder(spark, out.history_updates)
     verdict_dir = BatchFolder(spark, out.verdicts, fmt="text")
@@ -96,8 +93,6 @@ def _sink(spark: SparkSession, out: StreamOutputs, preview_rows: int):
             history_dir.write(timed.select(*[f.name for f in HISTORY_UPDATE_SCHEMA.fields]), batch_id)
             verdicts = FR.verdict_json(batch).select(F.col("verdict_json").alias("value"))
             verdict_dir.write(verdicts, batch_id)
-            for row in verdicts.take(preview_rows):
-                log.info("verdict %s", row.value)
         finally:
             batch.unpersist()
 
@@ -105,11 +100,11 @@ def _sink(spark: SparkSession, out: StreamOutputs, preview_rows: int):
 
 
 def start_scoring(raw: DataFrame, profiles: DataFrame, coordinates: DataFrame, out: StreamOutputs,
-                  profile_version: int = 0, available_now: bool = False, preview_rows: int = 20):
+                  profile_version: int = 0, available_now: bool = False):
     """Start the scoring query; ``available_now`` processes what is there and stops."""
     spark = raw.sparkSession
     writer = (scored_stream(raw, profiles, coordinates, profile_version).writeStream
-              .foreachBatch(_sink(spark, out, preview_rows))
+              .foreachBatch(_sink(spark, out))
               .option("checkpointLocation", out.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     return writer.start()
