@@ -223,8 +223,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
 
     Equal sets are one node from the start.  Each node is first compared with one partner,
     a document near the middle of the family that it shares prefix n-grams with; what links
-    becomes one class.  Then only pairs from different classes are left, so a large
-    family of near copies is never expanded into all its pairs.
+    becomes one class.  Then only pairs from different classes are left.  A linked pair shares
+    several prefix n-grams, so such pairs meet only on the rarest ones, which the bulk of a
+    family doesn't have; a large family of near copies isn't expanded into all its pairs.
     """
     spark = documents.sparkSession
     shared_dir(spark)
@@ -258,18 +259,20 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
                     .withColumn("class", F.coalesce("component", "node")).drop("component"))
     per_class = tokens.groupBy("token", "class").agg(F.count(F.lit(1)).alias("n"))
     largest = (per_class.groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("main"),
-                                              F.count(F.lit(1)).alias("classes")).filter("classes > 1"))
-    mixed = tokens.join(largest.drop("classes"), "token").checkpoint()
+                                              F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n_nodes"))
+                       .filter("classes > 1").drop("classes"))
+    # the k-th n-gram that a pair shares, in one order for all, has at least place k in both
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("n_nodes"), "token")
+    mixed = tokens.join(largest, "token").withColumn("place", F.row_number().over(rarest_last)).drop("n_nodes").checkpoint()
     few = mixed.filter("class != main").select("token", F.col("node").alias("a"), F.col("size").alias("a_size"),
-                                               F.col("class").alias("a_class"))
+                                               F.col("class").alias("a_class"), F.col("place").alias("a_place"))
     every = mixed.select("token", F.col("node").alias("b"), F.col("size").alias("b_size"),
-                         F.col("class").alias("b_class"), (F.col("class") == F.col("main")).alias("b_main"))
+                         F.col("class").alias("b_class"), F.col("place").alias("b_place"), (F.col("class") == F.col("main")).alias("b_main"))
     fits = ((F.col("a_class") != F.col("b_class")) & (F.col("b_main") | (F.col("a") < F.col("b")))
-            & _sizes_fit("a_size", "b_size", percent))
+            & _sizes_fit("a_size", "b_size", percent)
+            & (F.least("a_place", "b_place") >= _least_shared("a_size", "b_size", percent)))
     candidates = (few.join(every, (few["token"] == every["token"]) & fits)
-                     .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                     .agg(F.count(F.lit(1)).alias("n"), F.max(_least_shared("a_size", "b_size", percent)).alias("least"))
-                     .filter("n >= least"))
+                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = first.union(_matches(candidates, texts, nodes, n, percent))
     classes = connected_components(links)
 
