@@ -12,9 +12,12 @@ def _refresh(spark, args):
     from tallow.plans.profiles import stored_transactions
     from tallow.plans.refresh import ProfileStore, refresh_profiles
     from tallow.sources.history import read_history
+    from tallow.streaming.scoring import StreamOutputs, history_with_stream
 
     store = ProfileStore(spark, args.store)
     history = stored_transactions(read_history(spark, args.history, args.history_format))
+    if args.stream:
+        history = history_with_stream(spark, history, StreamOutputs(args.stream))
     path = refresh_profiles(history, spark.read.parquet(args.members), spark.read.parquet(args.scores), store)
     print(path)
 
@@ -70,6 +73,7 @@ def main(argv=None) -> None:
     p.add_argument("--members", required=True)
     p.add_argument("--scores", required=True)
     p.add_argument("--store", required=True)
+    p.add_argument("--stream", default=None, help="output folder of score-stream, whose transactions count as history")
     p.set_defaults(run=_refresh)
 
     p = sub.add_parser("trending-chart", help="publish the daily trending chart")

@@ -55,6 +55,11 @@ def live_transactions_with_profile(spark: SparkSession, tables_dir: str) -> Data
         "profile_postcode", "profile_transaction_dt")
 
 
+def lookup_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of every card that occurs in the live transactions, if it has one."""
+    return FR.lookup_profile(card_profiles(spark, tables_dir), FR.decoded_messages(_messages(spark, tables_dir)))
+
+
 def previous_card_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous known postcode and time of each timed live transaction."""
     rows = FR.with_previous_location(_enriched(spark, tables_dir))
@@ -179,6 +184,10 @@ ENRICHED_MESSAGES_SQL = f"""WITH {_SCORE_SQL}
 SELECT seq, card_id, amount, postcode, transaction_dt, ucl, score, profile_postcode, profile_transaction_dt
 FROM enriched"""
 
+PROFILE_LOOKUP_SQL = f"""WITH {_DECODE_SQL}, {profile_ctes_sql()}
+SELECT c.card_id, p.card_id IS NOT NULL AS found, p.ucl, p.score, p.postcode, p.transaction_dt
+FROM (SELECT DISTINCT card_id FROM decoded WHERE card_id IS NOT NULL) c LEFT JOIN profiles p USING (card_id)"""
+
 PREVIOUS_LOCATION_SQL = f"""WITH {_SCORE_SQL}
 SELECT seq, card_id, prev_postcode, prev_transaction_dt FROM prev"""
 

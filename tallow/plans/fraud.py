@@ -65,10 +65,14 @@ def attach_profile(decoded: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def lookup_profile(profiles: DataFrame, card_ids: DataFrame) -> DataFrame:
-    """Score, limit and last location of the given cards; nulls for cards without a
-    profile."""
-    cols = profiles.select("card_id", "score", "ucl", "postcode", "transaction_dt")
-    return card_ids.select("card_id").distinct().join(cols, "card_id", "left")
+    """Limit, score and last location of each given card, once however often it is asked for.
+
+    ``found`` says whether the card has a profile; one without has nulls elsewhere.  Null
+    card ids are ignored.
+    """
+    cols = profiles.select("card_id", F.lit(True).alias("found"), "ucl", "score", "postcode", "transaction_dt")
+    asked = card_ids.select("card_id").filter(F.col("card_id").isNotNull()).distinct()
+    return asked.join(cols, "card_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
 
 
 def with_previous_location(enriched: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:

@@ -52,11 +52,12 @@ def publish_history(raw: DataFrame, stored_table, quarantine_table) -> DataFrame
     """Load the history file: publish the stored table and the lines set aside.
 
     The stored table is range-partitioned and sorted by (card_id, transaction_dt), so
-    its files hold card ranges and a lookup by card skips most of them.  Returns the
+    its files hold card ranges and a lookup by card skips most of them, while a very busy
+    card spreads over several.  Returns the
     published stored table.
     """
     stored = stored_transactions(raw)
-    clustered = stored.repartitionByRange("card_id").sortWithinPartitions(*TRANSACTION_KEY)
+    clustered = stored.repartitionByRange(*TRANSACTION_KEY).sortWithinPartitions(*TRANSACTION_KEY)
     stored_table.publish(clustered)
     quarantine_table.publish(quarantined_history(raw))
     return stored_table.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +16,17 @@ TOPIC_SCHEMA = T.StructType([
 TRIGGER_INTERVAL = "1 second"
 
 
+def message_number(partition: str, offset: str) -> Column:
+    """A number that no other message of the topic has, ascending within each partition.
+
+    Holds up to 65,536 partitions and 2^47 messages in each.
+    """
+    return F.shiftleft(F.col(offset).cast("long"), 16) + F.col(partition)
+
+
 def kafka_transaction_stream(spark: SparkSession, servers: str, topic: str,
                              options: dict[str, str] | None = None) -> DataFrame:
-    """Read one topic from the earliest offset; ``seq`` is the message offset.
+    """Read one topic from the earliest offset; ``seq`` numbers the messages (`message_number`).
 
     Offsets order messages only within a topic partition, so producers must key
     messages by card for per-card order to hold.
@@ -27,7 +35,7 @@ def kafka_transaction_stream(spark: SparkSession, servers: str, topic: str,
                    .option("subscribe", topic).option("startingOffsets", "earliest"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(F.col("offset").alias("seq"), F.col("value").cast("string").alias("value"))
+    return reader.load().select(message_number("partition", "offset").alias("seq"), F.col("value").cast("string").alias("value"))
 
 
 def file_transaction_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows
     (fraud.quarantine_transaction_messages, fraud.REJECTED_MESSAGES_SQL),
     (fraud.latest_postcode_coordinates, fraud.LATEST_POSTCODES_SQL),
     (fraud.live_transactions_with_profile, fraud.ENRICHED_MESSAGES_SQL),
+    (fraud.lookup_profile, fraud.PROFILE_LOOKUP_SQL),
     (fraud.previous_card_location, fraud.PREVIOUS_LOCATION_SQL),
     (fraud.transaction_travel_distance, fraud.TRAVEL_DISTANCE_SQL),
     (fraud.fraud_rule_flags, fraud.RULE_FLAGS_SQL),

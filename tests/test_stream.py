@@ -125,3 +125,22 @@ def test_state_moves_to_fraud_event(spark):
     got = {r.seq: r for r in S.read_scored(spark, outputs).collect()}
     assert got[1].status == "FRAUD" and got[1].over_limit
     assert got[2].impossible_travel is False and got[2].status == "GENUINE"
+
+
+def test_messages_of_all_partitions_have_their_own_number(spark):
+    from tallow.streaming.source import message_number
+
+    rows = spark.createDataFrame([(p, o) for p in (0, 1, 40) for o in (0, 1, 1 << 40)], "partition int, offset long")
+    numbers = [r.seq for r in rows.orderBy("partition", "offset").select(message_number("partition", "offset").alias("seq")).collect()]
+    assert len(set(numbers)) == 9
+    assert all(numbers[i:i + 3] == sorted(numbers[i:i + 3]) for i in (0, 3, 6))
+
+
+def test_known_and_unknown_cards_are_looked_up_once(spark):
+    from tallow.plans.fraud import lookup_profile
+
+    profiles = spark.createDataFrame([("01", None, 10.0, "12345", 5)],
+                                     "card_id string, score int, ucl double, postcode string, transaction_dt long")
+    asked = spark.createDataFrame([("01",), ("01",), ("1",), (None,)], "card_id string")
+    got = {tuple(r) for r in lookup_profile(profiles, asked).collect()}
+    assert got == {("01", True, 10.0, None, "12345", 5), ("1", False, None, None, None, None)}
