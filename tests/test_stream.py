@@ -144,3 +144,21 @@ def test_known_and_unknown_cards_are_looked_up_once(spark):
     asked = spark.createDataFrame([("01",), ("01",), ("1",), (None,)], "card_id string")
     got = {tuple(r) for r in lookup_profile(profiles, asked).collect()}
     assert got == {("01", True, 10.0, None, "12345", 5), ("1", False, None, None, None, None)}
+
+
+def test_streamed_transactions_join_the_history(spark, tmp_path):
+    from tallow.plans.profiles import stored_transactions
+    from tallow.streaming.batches import BatchFolder
+
+    out = S.StreamOutputs(str(tmp_path / "out"))
+    raw = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/card_transactions.parquet")
+    stored = stored_transactions(raw)
+    count = stored.count()
+    assert S.history_with_stream(spark, stored, out).count() == count
+    row = stored.limit(1).withColumn("card_id", F.lit("new card")).withColumn("seq", F.lit(1).cast("long"))
+    again = stored.limit(1).withColumn("seq", F.lit(2).cast("long"))
+    updates = row.union(again).select(*[F.col(f.name).cast(f.dataType) for f in S.HISTORY_UPDATE_SCHEMA])
+    BatchFolder(spark, out.history_updates).write(updates, 0)
+    merged = S.history_with_stream(spark, stored, out)
+    assert merged.count() == count + 1
+    assert merged.filter("card_id = 'new card'").count() == 1
