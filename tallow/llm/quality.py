@@ -52,7 +52,7 @@ def _measured(documents: DataFrame, host: str) -> DataFrame:
         "doc_id", "host", "text_key", "chars", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.expr("""coalesce(aggregate(transform(repeats, (x, k) -> least(5, coalesce(get(repeats, k + 1) - x, 5))),
                                      0L, (total, x) -> total + x), 0L)""").alias("n_repeat_words"),
-        F.array_min("runs").alias("signature"), "lines")
+        F.expr("xxhash64(transform(lines, l -> l.line))").alias("wording"), "lines")
 
 
 def quality_report(documents: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT,
@@ -61,9 +61,9 @@ def quality_report(documents: DataFrame, host: str = "source", line_limit: int =
 
     ``documents`` needs ``doc_id``, ``text`` and the ``host`` column.  A text fails at once
     if it has fewer than 10 words, or if over 20% of its words lie in runs of five words
-    that it repeats.  Lines are compared per host without case and outer blanks.  A line is boilerplate if more than ``line_limit`` different
-    documents of the host hold it; copies and near copies, told by the smallest hash of
-    their word runs, count as one document, and a line that mostly copies hold is content.
+    that it repeats.  Lines are compared per host without case and outer blanks.  A line is
+    boilerplate if more than ``line_limit`` different documents of the host hold it.  Copies,
+    whose lines are all the same, count as one document, so a text isn't lost for being copied.
     A document with less than ``least_left`` percent of its characters outside boilerplate
     is rejected.
 
@@ -74,18 +74,17 @@ def quality_report(documents: DataFrame, host: str = "source", line_limit: int =
     """
     shared_dir(documents.sparkSession)
     measured = _measured(documents, host).checkpoint()
-    lines = (measured.groupBy("doc_id", "text_key", "host", "signature").agg(F.any_value("lines").alias("lines"))
-                     .select("doc_id", "text_key", "host", "signature", F.inline("lines")))
-    boilerplate = (lines.groupBy("host", "line", "signature").agg(F.count(F.lit(1)).alias("n"))
-                        .groupBy("host", "line").agg(F.sum("n").alias("holders"), F.count(F.lit(1)).alias("different"))
-                        .filter((F.col("different") > line_limit) & (F.col("different") * 2 > F.col("holders")))
-                        .select("host", "line"))
+    lines = (measured.groupBy("doc_id", "text_key", "host", "wording").agg(F.any_value("lines").alias("lines"))
+                     .select("doc_id", "text_key", "host", "wording", F.inline("lines")))
+    boilerplate = (lines.select("host", "line", "wording").distinct()
+                        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("different"))
+                        .filter(F.col("different") > line_limit).select("host", "line"))
     cut = (lines.join(boilerplate, ["host", "line"]).groupBy("doc_id", "text_key")
                 .agg(F.sum("line_chars").alias("cut_chars"), F.collect_set("line").alias("cut_lines"))
                 .withColumnsRenamed({"doc_id": "cut_id", "text_key": "cut_key"}))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     left = F.col("chars") - F.coalesce("cut_chars", F.lit(0))
-    return (measured.drop("lines", "signature", "host")
+    return (measured.drop("lines", "wording", "host")
                     .join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
                     .withColumn("base_failed", failed)
                     .withColumn("kept", ~failed & (left * 100 >= F.col("chars") * least_left))

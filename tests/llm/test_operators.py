@@ -103,6 +103,15 @@ def test_boilerplate_lines_are_cut(spark):
     assert len(kept) == 30 and not any("Sign up" in r.text for r in kept)
 
 
+def test_documents_of_mostly_boilerplate_are_rejected(spark):
+    rng = random.Random(6)
+    footer, copied = _prose(rng, 80), _prose(rng, 60)
+    rows = [(i, _prose(rng, 15) + "\n" + footer, "h") for i in range(60)]
+    rows += [(100 + i, copied + "\n" + footer, "h") for i in range(150)]
+    kept = keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(100 + i, copied) for i in range(150)}
+
+
 def test_minimax_cuts_are_smallest():
     rng = np.random.default_rng(1)
     for _ in range(50):
