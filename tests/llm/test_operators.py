@@ -112,6 +112,13 @@ def test_documents_of_mostly_boilerplate_are_rejected(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(100 + i, copied) for i in range(150)}
 
 
+def test_lines_repeated_in_a_document_are_cut(spark):
+    rng = random.Random(7)
+    rows = [(i, "\n".join(["Read more", _prose(rng, 40), "Read more", _prose(rng, 40)]), "h") for i in range(60)]
+    kept = keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(kept) == 60 and not any("Read more" in r.text for r in kept)
+
+
 def test_minimax_cuts_are_smallest():
     rng = np.random.default_rng(1)
     for _ in range(50):
