@@ -16,7 +16,7 @@ import pytest
 
 from tallow.llm.decontaminate import drop_contaminated, find_test_items
 from tallow.llm.language_model import score_documents
-from tallow.llm.licenses import scan_licenses
+from tallow.llm.licenses import TEMPLATES, scan_licenses
 from tallow.llm.ngram_join import similar_documents
 from tallow.llm.passages import cut_repeated_passages
 from tallow.llm.pieces import PieceModel, decode_documents, encode_documents
@@ -202,6 +202,26 @@ def test_licences_are_inherited(spark):
     assert found == {"a/LICENSE": ("MIT", None), "a/b/x.py": ("MIT", "a"), "a/b/y.py": ("proprietary", None), "c/z.py": (None, None), None: (None, None)}
 
 
+def test_licences_of_headers_and_whole_files(spark):
+    rng = random.Random(9)
+    texts = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name, _ in TEMPLATES}
+    header = next(t for n, t in TEMPLATES if n == "GPL-3.0" and t.startswith("This program") and "\n\n" in t)
+    code = "\n" + _prose(rng, 300)
+    files = {f"{name}/LICENSE": (name, "Copyright (c) 2020 Jane Doe. All rights reserved.\n\n" + text)
+             for name, text in texts.items() if name not in ("proprietary", "AGPL-3.0") and len(text) > 500}
+    files |= {
+        "star.c": ("GPL-3.0", "/*\n * Copyright (C) 2020 Jane Doe\n *\n * " + header.replace("\n", "\n * ") + "\n */" + code),
+        "hash.py": ("GPL-3.0", "# " + header.replace("\n", "\n# ") + code),
+        "tag.rs": ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0" + code),
+        "other_tag.rs": ("ISC", "// SPDX-License-Identifier: ISC" + code),
+        "sentence.md": ("MIT", _prose(rng, 60) + ". Released under the MIT License. " + _prose(rng, 60)),
+        "essay.txt": (None, "On the use of a licence and of the law: " + "the use of the work and of any part of it is " * 40 + code)}
+    assert len(files) > 12
+    rows = [(path, text) for path, (_, text) in files.items()]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: name for path, (name, _) in files.items()}
+
+
 def test_empty_tables(documents):
     none = documents.filter("doc_id < 0")
     items = none.select(none.doc_id.alias("item_id"), "text")
