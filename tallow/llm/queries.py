@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallow.llm.chat import format_conversations, read_conversations
 from tallow.llm.decontaminate import find_test_items
 from tallow.llm.language_model import score_documents
 from tallow.llm.ngram_join import similar_documents
 from tallow.llm.passages import cut_repeated_passages
+from tallow.llm.phrases import collocations
 from tallow.llm.pieces import decode_documents, encode_documents
 from tallow.llm.quality import quality_report
 from tallow.llm.sharding import assign_shards
@@ -88,3 +90,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document under a model of all of them."""
     return score_documents(_documents(spark, tables_dir), topic="lang")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and digest what can be read back from the result."""
+    formatted = format_conversations(conversations, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read_conversations(formatted).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_documents(spark, tables_dir))
