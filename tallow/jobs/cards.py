@@ -11,7 +11,8 @@ from tallow.sources.store import VersionedTable, import_snapshot
 from tallow.tables import read_table, table_path
 
 
-def _stored(spark: SparkSession, tables_dir: str, columns=P.STORED_COLUMNS) -> DataFrame:
+def stored_history(spark: SparkSession, tables_dir: str, columns=P.STORED_COLUMNS) -> DataFrame:
+    """The stored transactions of the history file, with the given columns and the key."""
     return P.stored_transactions(read_history(spark, table_path(tables_dir, "card_transactions")), columns)
 
 
@@ -31,17 +32,17 @@ def quarantine_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genuine_recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's ten newest GENUINE stored transactions with txrank."""
-    return P.recent_genuine(_stored(spark, tables_dir)).select(*P.STORED_COLUMNS, "txrank")
+    return P.recent_genuine(stored_history(spark, tables_dir)).select(*P.STORED_COLUMNS, "txrank")
 
 
 def card_spend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population deviation of each card's recent genuine amounts."""
-    return P.spend_stats(P.recent_genuine(_stored(spark, tables_dir, P.PROFILE_INPUT_COLUMNS)))
+    return P.spend_stats(P.recent_genuine(stored_history(spark, tables_dir, P.PROFILE_INPUT_COLUMNS)))
 
 
 def card_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postcode and time of each card's newest GENUINE stored transaction."""
-    return P.last_transaction(P.recent_genuine(_stored(spark, tables_dir, P.PROFILE_INPUT_COLUMNS)))
+    return P.last_transaction(P.recent_genuine(stored_history(spark, tables_dir, P.PROFILE_INPUT_COLUMNS)))
 
 
 def dedupe_card_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,14 +52,14 @@ def dedupe_card_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud profile of every card with GENUINE history."""
-    return P.card_profiles(_stored(spark, tables_dir, P.PROFILE_INPUT_COLUMNS),
+    return P.card_profiles(stored_history(spark, tables_dir, P.PROFILE_INPUT_COLUMNS),
                            read_table(spark, tables_dir, "card_members"),
                            read_table(spark, tables_dir, "member_scores"))
 
 
 def card_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each card's genuine amounts."""
-    return P.amount_quantiles(_stored(spark, tables_dir, ("amount", "status")))
+    return P.amount_quantiles(stored_history(spark, tables_dir, ("amount", "status")))
 
 
 def import_member_scores_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallow.jobs.cards import card_profiles, profile_ctes_sql
+from tallow.jobs.cards import card_profiles, profile_ctes_sql, stored_history
 from tallow.plans import fraud as FR
+from tallow.plans.backtest import judge_history, rule_outcomes
 from tallow.session import scratch_path
 from tallow.sources.store import VersionedTable
 from tallow.tables import read_table
@@ -99,6 +100,13 @@ def encode_verdict_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.verdict_json(scored_transactions(spark, tables_dir))
 
 
+def backtest_fraud_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the rules would have judged the stored history, against its recorded statuses."""
+    return rule_outcomes(judge_history(
+        stored_history(spark, tables_dir, ("amount", "postcode", "status")), read_table(spark, tables_dir, "card_members"),
+        read_table(spark, tables_dir, "member_scores"), _coordinates(spark, tables_dir)))
+
+
 _TIME_OK = r"regexp_full_match(v->>'transaction_dt', '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')"
 
 _DECODE_SQL = rf"""
@@ -216,3 +224,40 @@ SELECT CAST(to_timestamp(transaction_dt) AT TIME ZONE 'UTC' AS DATE) AS txn_date
        coalesce(sum(amount), 0.0) AS amount_total,
        coalesce(sum(amount) FILTER (WHERE status = 'FRAUD'), 0.0) AS fraud_amount
 FROM scored GROUP BY 1"""
+
+
+_RULES = ("over_limit", "low_score", "impossible_travel", "verdict")
+
+RULE_OUTCOMES_SQL = f"""WITH {profile_ctes_sql()}, coords AS ({LATEST_POSTCODES_SQL}),
+limits AS (
+  SELECT card_id, transaction_dt, avg(amount) OVER w + 3 * stddev_pop(amount) OVER w AS ucl FROM stored WHERE status = 'GENUINE'
+  WINDOW w AS (PARTITION BY card_id ORDER BY transaction_dt ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+),
+placed AS (
+  SELECT *, lag(postcode) OVER w AS prev_postcode, lag(transaction_dt) OVER w AS prev_dt FROM stored
+  WINDOW w AS (PARTITION BY card_id ORDER BY transaction_dt)
+),
+known AS (
+  SELECT p.*, l.ucl, ms.score, a.lat AS lat1, a.lon AS lon1, b.lat AS lat2, b.lon AS lon2
+  FROM placed p ASOF LEFT JOIN limits l ON p.card_id = l.card_id AND p.transaction_dt > l.transaction_dt
+  LEFT JOIN members m ON m.card_id = p.card_id LEFT JOIN member_scores ms ON ms.member_id = m.member_id
+  LEFT JOIN coords a ON a.postcode = p.postcode LEFT JOIN coords b ON b.postcode = p.prev_postcode
+  WHERE p.status IN ('GENUINE', 'FRAUD')
+),
+flags AS (
+  SELECT status, amount > ucl * (1 + 1e-9) AS over_limit, score < 200 AS low_score,
+         CASE WHEN lat1 IS NULL OR lat2 IS NULL THEN NULL WHEN lat1 = lat2 AND lon1 = lon2 THEN 0.0
+              ELSE degrees(acos(least(greatest(sin(radians(lat1)) * sin(radians(lat2))
+                   + cos(radians(lat1)) * cos(radians(lat2)) * cos(radians(lon1) - radians(lon2)), -1.0), 1.0)))
+                   * 60 * 1.1515 * 1.609344 END > 4 * (transaction_dt - prev_dt) AS impossible_travel
+  FROM known
+),
+judged AS (SELECT *, coalesce(over_limit, true) OR coalesce(low_score, true) OR coalesce(impossible_travel, true) AS verdict FROM flags)
+""" + " UNION ALL ".join(f"""
+SELECT '{rule}' AS rule, count(*) FILTER (WHERE {rule} AND status = 'FRAUD') AS flagged_fraud,
+       count(*) FILTER (WHERE NOT {rule} AND status = 'FRAUD') AS passed_fraud,
+       count(*) FILTER (WHERE {rule} IS NULL AND status = 'FRAUD') AS unknown_fraud,
+       count(*) FILTER (WHERE {rule} AND status = 'GENUINE') AS flagged_genuine,
+       count(*) FILTER (WHERE NOT {rule} AND status = 'GENUINE') AS passed_genuine,
+       count(*) FILTER (WHERE {rule} IS NULL AND status = 'GENUINE') AS unknown_genuine
+FROM judged""" for rule in _RULES)

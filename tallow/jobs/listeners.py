@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallow.plans import audiences as AU
 from tallow.plans import targeting as TG
-from tallow.session import scratch_path
-from tallow.sources.sinks import export_by_key, write_csv_report
+from tallow.session import scratch_path, shared_dir
+from tallow.sources.files import HEADERLESS_COLUMNS, read_csv_named
+from tallow.sources.sinks import export_by_key, export_table, write_csv_report
 from tallow.tables import read_table
 
 DEFAULT_COHORTS = 8
@@ -17,9 +18,18 @@ def _prepared(spark, tables_dir):
     return TG.prepare_activity(read_table(spark, tables_dir, "user_activity"))
 
 
+def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The job's four tables from headerless CSV files, in one folder each."""
+    return {name: read_csv_named(spark, f"{folder}/{name}", columns) for name, columns in HEADERLESS_COLUMNS.items()}
+
+
+def plays_with_artists(tables: dict[str, DataFrame]) -> DataFrame:
+    """Listening rows with their artists, from ``user_activity`` and ``song_artists``."""
+    return TG.activity_with_artists(TG.prepare_activity(tables["user_activity"]), TG.song_catalogue(tables["song_artists"]))
+
+
 def _with_artists(spark, tables_dir):
-    return TG.activity_with_artists(_prepared(spark, tables_dir),
-                                    TG.song_catalogue(read_table(spark, tables_dir, "song_artists")))
+    return plays_with_artists({name: read_table(spark, tables_dir, name) for name in ("user_activity", "song_artists")})
 
 
 def prepare_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,15 +68,26 @@ def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, "song_artists"))
 
 
+def related_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each artist, the ten with the most similar audiences."""
+    return AU.related_artists(_with_artists(spark, tables_dir))
+
+
+def notification_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rates of an artist's fans and of other listeners, per notification."""
+    return AU.notification_uplift(_with_artists(spark, tables_dir), read_table(spark, tables_dir, "notification_clicks"),
+                                  read_table(spark, tables_dir, "notification_artists"))
+
+
 def publish_targeting_reports(top: DataFrame, export: DataFrame, clusters: DataFrame,
                               output_path: str) -> dict[str, str]:
     """Write the top-notification report, the per-notification audience folders and the
-    artist cluster file under ``output_path``; returns the folders written."""
+    artist clusters under ``output_path``; returns the paths written."""
     return {
         "top_notifications": write_csv_report(top.select("notificationid", "ctr"),
-                                              f"{output_path}/top_notifications"),
+                                              f"{output_path}/top_notifications.csv"),
         "audiences": export_by_key(export, "notificationid", f"{output_path}/audiences"),
-        "clusters": write_csv_report(clusters, f"{output_path}/artist_clusters"),
+        "clusters": export_table(clusters, f"{output_path}/artist_clusters"),
     }
 
 
@@ -79,7 +100,8 @@ def run_targeting(assigned: DataFrame, clicks: DataFrame, notification_artists:
     audience = TG.cohort_audience(assigned, top_artists)
     if output_path is not None:
         # Three reports read the audience; keep it rather than recompute it per report.
-        audience = audience.persist(StorageLevel.MEMORY_AND_DISK)
+        shared_dir(audience.sparkSession)
+        audience = audience.checkpoint()
     ctr = TG.click_through(audience, clicks, notification_artists)
     top = TG.top_notifications(ctr)
     export = TG.audience_export(top, audience, clicks)
@@ -135,3 +157,36 @@ SELECT CASE WHEN regexp_full_match(date_orig, '[0-9]{8}')
        count(*) AS rows,
        count(*) FILTER (WHERE songid IN (SELECT songid FROM song_artists WHERE artistid IS NOT NULL)) AS matched
 FROM user_activity GROUP BY 1"""
+
+RELATED_ARTISTS_SQL = f"""WITH {_ACTIVITY_SQL},
+pairs AS (SELECT DISTINCT userid, artistid FROM with_artists),
+sizes AS (SELECT artistid, count(*) AS size FROM pairs GROUP BY 1),
+common AS (
+  SELECT a.artistid, b.artistid AS related_artistid, count(*) AS shared
+  FROM pairs a JOIN pairs b ON a.userid = b.userid AND a.artistid <> b.artistid GROUP BY ALL HAVING count(*) >= 2
+),
+ranked AS (
+  SELECT o.*, shared / (s.size + r.size - shared) AS similarity,
+         CAST(row_number() OVER (PARTITION BY o.artistid ORDER BY shared / (s.size + r.size - shared) DESC, related_artistid) AS INTEGER) AS rank
+  FROM common o JOIN sizes s ON s.artistid = o.artistid JOIN sizes r ON r.artistid = o.related_artistid
+)
+SELECT artistid, rank, related_artistid, shared, similarity FROM ranked WHERE rank <= 10"""
+
+NOTIFICATION_UPLIFT_SQL = f"""WITH {_ACTIVITY_SQL},
+plays AS (SELECT userid, artistid, count(*) AS n FROM with_artists GROUP BY ALL),
+fans AS (SELECT userid, artistid FROM plays p WHERE n = (SELECT max(n) FROM plays q WHERE q.userid = p.userid)),
+listeners AS (SELECT DISTINCT userid FROM plays),
+clicked AS (SELECT DISTINCT notificationid, userid FROM notification_clicks WHERE userid IN (SELECT userid FROM listeners)),
+counted AS (
+  SELECT na.notificationid, na.artistid,
+         (SELECT count(*) FROM fans f WHERE f.artistid = na.artistid) AS fans,
+         (SELECT count(*) FROM clicked c JOIN fans f ON f.userid = c.userid
+          WHERE c.notificationid = na.notificationid AND f.artistid = na.artistid) AS fan_clicks,
+         (SELECT count(*) FROM clicked c WHERE c.notificationid = na.notificationid) AS clicks,
+         (SELECT count(*) FROM listeners) AS listeners
+  FROM notification_artists na
+)
+SELECT notificationid, artistid, fans, fan_clicks, listeners - fans AS others, clicks - fan_clicks AS other_clicks,
+       CASE WHEN fans > 0 THEN fan_clicks / fans END AS fan_rate,
+       CASE WHEN listeners > fans THEN (clicks - fan_clicks) / (listeners - fans) END AS other_rate
+FROM counted"""

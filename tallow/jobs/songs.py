@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallow.plans import trends as TR
-from tallow.session import scratch_path
+from tallow.session import scratch_path, shared_dir
 from tallow.sources.files import read_lines
 from tallow.sources.playlog import parse_play_log as parse_lines
 from tallow.sources.sinks import write_chart
@@ -52,8 +51,8 @@ def trending_chart(spark: SparkSession, log_path: str, output_path: str,
                    start: dt.date = CHART_START, end: dt.date = CHART_END,
                    n: int = TR.CHART_SIZE, on_sparse: str = "stop", log_format: str = "parquet") -> DataFrame:
     """The chart job: read a play log (a Parquet table with a ``line`` column, or text
-    files with ``log_format='text'``), publish the ``day<TAB>song`` report as a new
-    version of ``output_path`` and return the chart.
+    files with ``log_format='text'``), write the ``day<TAB>song`` report to the file
+    ``output_path`` in place of an earlier one, and return the chart.
 
     The chart (at most n songs per day) is kept after the report is written, so
     returning it does not run the log pipeline again.
@@ -63,7 +62,8 @@ def trending_chart(spark: SparkSession, log_path: str, output_path: str,
     plays = parse_lines(lines, dropped)
     chart = TR.daily_chart(TR.trend_scores(TR.slot_counts(plays, end), start, end,
                                            on_sparse=on_sparse), n)
-    chart = chart.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(spark)
+    chart = chart.checkpoint()
     write_chart(chart, output_path)
     return chart
 

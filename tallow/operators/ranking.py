@@ -127,16 +127,14 @@ def frequency_indices(df: DataFrame, specs: Sequence[tuple[str, str, int | None]
                       ) -> tuple[DataFrame, DataFrame]:
     """``frequency_index`` for several text columns with one ranking pass.
 
-    ``specs`` holds ``(column, out, cap)`` triples.  The per-column value counts are
-    stacked into one table and numbered per column together, so one sort and one
+    ``specs`` holds ``(column, out, cap)`` triples.  The values of all columns are
+    counted in one pass over the rows and numbered per column together, so one sort and one
     checkpoint serve all columns.  Returns the rows with every ``out`` column and the
     label table ``(column, value, index, rows)``.
     """
-    stacked = None
-    for col, _, _ in specs:
-        counts = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(col).alias("column"), F.col(col).cast("string").alias("value"), "rows"))
-        stacked = counts if stacked is None else stacked.unionByName(counts)
+    values = F.array(*[F.struct(F.lit(col).alias("column"), F.col(col).cast("string").alias("value")) for col, _, _ in specs])
+    stacked = (df.select(F.inline(values)).filter(F.col("value").isNotNull())
+                 .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
     ranked = ordered_positions(stacked, [F.col("rows").desc(), F.col("value").asc()],
                                group_cols=["column"], out="_pos")
     labels = ranked.select("column", "value", (F.col("_pos") - 1).cast("long").alias("index"), "rows")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallow.plans.profiles import card_profiles
+from tallow.sources.profiles import publish_profiles
 from tallow.sources.store import VersionedTable, import_incremental, import_snapshot, path_exists
 
 MEMBER_CHECK_COLUMN = "member_joining_dt"
@@ -48,4 +49,4 @@ def refresh_profiles(stored_history: DataFrame, member_source: DataFrame, score_
         raise RuntimeError("card holder import produced no table")
     import_snapshot(score_source, store.scores)
     profiles = card_profiles(stored_history, store.members(), store.scores.read())
-    return store.profiles.publish(profiles)
+    return publish_profiles(profiles, store.profiles)

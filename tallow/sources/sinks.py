@@ -1,45 +1,51 @@
-"""Report sinks: CSV reports, per-key exports and the tab-separated chart."""
+"""Report sinks: small reports in one file, and exports in folders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from tallow.sources.store import VersionedTable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallow.sources.store import VersionedTable, write_file
 
-def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Publish ``df`` as a new version of a CSV report with a header; returns its folder.
 
-    A single file is only for small results (top-k reports, summaries).
-    """
-    return VersionedTable(df.sparkSession, path, fmt="csv").publish(df, single_file=single_file,
-                                                                   header="true")
+def csv_line(columns: Sequence[str]) -> Column:
+    """The columns as one CSV record: values in quotes, nothing for a null."""
+    quoted = [F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""')), F.lit('"')) for c in columns]
+    return F.concat_ws(",", *[F.coalesce(q, F.lit("")) for q in quoted])
 
 
-def export_by_key(df: DataFrame, key: str, path: str) -> str:
-    """Publish one CSV folder with a header per value of ``key``, in one write job.
+def write_csv_report(report: DataFrame, path: str) -> str:
+    """Write a small report, such as a top-k list, to the file ``path`` in place of an earlier one.
 
-    The files are partitioned on a copy of the key, so the key stays a column inside
-    every file.
+    The rows keep their order and go through the driver.  Returns the path.
     """
-    copy = f"{key}_part"
-    out = df.withColumn(copy, F.col(key)).repartition(copy)
-    table = VersionedTable(df.sparkSession, path, fmt="csv")
-    versions = table.versions()
-    target = table.version_path((versions[-1] if versions else 0) + 1)
-    out.write.mode("errorifexists").partitionBy(copy).option("header", "true").csv(target)
-    return target
+    lines = [",".join(report.columns), *(r.line for r in report.select(csv_line(report.columns).alias("line")).collect())]
+    return write_file(report.sparkSession, path, "".join(f"{line}\n" for line in lines))
 
 
 def write_chart(chart: DataFrame, path: str, day_col: str = "chart_day", rank_col: str = "rank",
                 song_col: str = "song_id") -> str:
-    """Publish the chart as ``day-of-month<TAB>song`` lines, best first within each day.
+    """Write the chart to the file ``path`` as ``day-of-month<TAB>song`` lines, best first within each day.
 
-    The chart holds at most n songs per day, so one sorted file is small.
+    An earlier chart is replaced.  The chart holds at most n songs per day, so it is small.
     """
-    lines = (chart.select(F.dayofmonth(day_col).alias("day"), F.col(song_col), F.col(day_col),
-                          F.col(rank_col))
-                  .orderBy(day_col, rank_col).select("day", song_col))
-    return VersionedTable(chart.sparkSession, path, fmt="csv").publish(lines, single_file=True,
-                                                                      sep="\t", header="false")
+    rows = chart.orderBy(day_col, rank_col).select(F.dayofmonth(day_col).alias("day"), F.col(song_col).alias("song")).collect()
+    return write_file(chart.sparkSession, path, "".join(f"{r.day}\t{r.song}\n" for r in rows))
+
+
+def export_table(df: DataFrame, path: str) -> str:
+    """Publish a table of any size as the next version of a CSV export with a header; returns its folder."""
+    return VersionedTable(df.sparkSession, path, fmt="csv").publish(df, header="true", escape='"')
+
+
+def export_by_key(df: DataFrame, key: str, path: str) -> str:
+    """Publish one CSV folder with a header per value of ``key``; returns the folder of the new version.
+
+    The files are partitioned on a copy of the key, so the key stays a column inside
+    every file.  A value with many rows is written by many tasks.
+    """
+    copy = f"{key}_part"
+    return VersionedTable(df.sparkSession, path, fmt="csv").publish(
+        df.withColumn(copy, F.col(key)), partition_by=[copy], header="true", escape='"')

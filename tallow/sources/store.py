@@ -8,6 +8,8 @@ empty or partial table.  Nothing is deleted: replacing a table publishes a new v
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_file(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text file, in place of an earlier one of that name; returns its path."""
+    _, hpath, fs = _fs(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    return path
+
+
 class VersionedTable:
     """A table replaced by publishing numbered versions under ``root``."""
 
@@ -65,12 +78,12 @@ class VersionedTable:
             reader = reader.option("header", "true")
         return reader.load(path)
 
-    def publish(self, df: DataFrame, single_file: bool = False, **options) -> str:
+    def publish(self, df: DataFrame, single_file: bool = False, partition_by: Sequence[str] = (), **options) -> str:
         """Write ``df`` as the next version and return its path.
 
         The write fails if the version folder exists, so two runs never mix their
         files.  ``single_file`` gathers the rows into one file; use it only for small
-        results such as reports.
+        results such as reports.  ``partition_by`` names columns whose values become folders.
         """
         versions = self.versions()
         jvm, _, fs = _fs(self.spark, self.root)
@@ -79,7 +92,7 @@ class VersionedTable:
             nxt += 1  # an uncommitted attempt left a folder; never reuse it
         path = self.version_path(nxt)
         out = df.coalesce(1) if single_file else df
-        writer = out.write.mode("errorifexists").format(self.fmt)
+        writer = out.write.mode("errorifexists").format(self.fmt).partitionBy(*partition_by)
         for k, v in options.items():
             writer = writer.option(k, v)
         writer.save(path)

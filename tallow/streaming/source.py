@@ -13,6 +13,15 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+# The same for a topic of several partitions, whose offsets order messages only within one.
+PARTITIONED_SCHEMA = T.StructType([
+    T.StructField("message_id", T.LongType(), False),
+    T.StructField("topic_partition", T.IntegerType(), False),
+    T.StructField("topic_offset", T.LongType(), False),
+    T.StructField("value", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 TRIGGER_INTERVAL = "1 second"
 
 
@@ -26,26 +35,31 @@ def message_number(partition: str, offset: str) -> Column:
 
 def kafka_transaction_stream(spark: SparkSession, servers: str, topic: str,
                              options: dict[str, str] | None = None) -> DataFrame:
-    """Read one topic from the earliest offset; ``seq`` numbers the messages (`message_number`).
+    """Read every partition of a topic from its earliest offset.
 
-    Offsets order messages only within a topic partition, so producers must key
-    messages by card for per-card order to hold.
+    ``seq`` and ``message_id`` number the messages (`message_number`); ``topic_partition`` and
+    ``topic_offset`` say where each is.  Offsets order messages only within a topic partition, so
+    producers must key messages by card for per-card order to hold.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
                    .option("subscribe", topic).option("startingOffsets", "earliest"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(message_number("partition", "offset").alias("seq"), F.col("value").cast("string").alias("value"))
+    number = message_number("partition", "offset")
+    return reader.load().select(number.alias("seq"), number.alias("message_id"), F.col("partition").alias("topic_partition"),
+                                F.col("offset").alias("topic_offset"), F.col("value").cast("string").alias("value"))
 
 
 def file_transaction_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
-                            fmt: str = "parquet") -> DataFrame:
+                            fmt: str = "parquet", schema: T.StructType = TOPIC_SCHEMA) -> DataFrame:
     """Read topic dump files as they appear, oldest first, with the declared schema.
 
+    With ``files_per_trigger``, a newer file must not hold earlier messages of a card than an
+    older one.
     ``path`` is a folder (or glob of folders); a single file is read by watching its
     folder for that file name.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     jvm = spark.sparkContext._jvm
@@ -54,4 +68,4 @@ def file_transaction_stream(spark: SparkSession, path: str, files_per_trigger: i
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         path = hpath.getParent().toString()
-    return reader.load(path).select("seq", "value")
+    return reader.load(path).drop("arrived_at")

@@ -96,7 +96,7 @@ def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, "txn_topic"):
         path = table_path(tables_dir, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

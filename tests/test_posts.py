@@ -68,3 +68,29 @@ def test_model_rules_are_printed(spark, sf001):
     lines = posts.describe_gender_model(spark, sf001).orderBy("line_no").collect()
     assert lines and "DecisionTreeClassificationModel" in lines[0].rule
     assert any("If (feature" in r.rule for r in lines) or any("Predict" in r.rule for r in lines)
+
+
+def test_uncertain_posts_are_labelled_better_than_by_the_most_frequent_author(spark, sf01, odd):
+    for tables, enough in ((sf01, 10), (odd, 10)):
+        table = spark.read.parquet(f"{tables}/labelled_posts.parquet")
+        rows = table.join(posts.label_uncertain_posts(spark, tables), "unit_id").select("unit_id", "gender", "gender_confidence", "prediction").collect()
+        uncertain = table.count() - posts.confident_labelled_posts(spark, tables).count()
+        assert len(rows) == uncertain and {r.prediction for r in rows} <= {"male", "female", "brand"}
+        known = [r for r in rows if r.gender in ("male", "female", "brand")]
+        assert len(known) >= enough
+        most = max(sum(r.gender == g for r in known) for g in ("male", "female", "brand"))
+        assert sum(r.prediction == r.gender for r in known) > most
+
+
+def test_a_stored_model_labels_posts_of_unknown_words(spark):
+    from tallow.plans.authors import fit_author_model, label_posts
+    from tallow.session import scratch_path
+
+    schema = "unit_id long, gender string, text string, sidebar_color string, link_color string"
+    # Made-up posts.
+    learned = [(i, "brand" if i % 3 else "male", "great sale" if i % 3 else "my football", "FF0000", None) for i in range(30)]
+    path = scratch_path(spark, "author-model")
+    fit_author_model(spark.createDataFrame(learned, schema), path)
+    new = [(1, None, "football zebra", None, None), (2, None, "sale!", "unseen", "unseen"), (3, None, "", None, None), (4, "male", "zebra", None, None)]
+    got = {r.unit_id: r.prediction for r in label_posts(spark.createDataFrame(new, schema), path).collect()}
+    assert got == {1: "male", 2: "brand", 3: "brand", 4: "brand"}

@@ -2,12 +2,15 @@ import os
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallow.jobs import cards, fraud
 from tallow.jobs import stream as ST
 from tallow.plans import fraud as FR
 from tallow.session import scratch_path
+from tallow.sources.profiles import profiles_of, publish_profiles
+from tallow.sources.store import VersionedTable
 from tallow.streaming import scoring as S
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -37,16 +40,71 @@ def test_stream_equals_batch_whole_topic(spark, sf01):
 def test_stream_equals_batch_across_batches_and_restart(spark, sf01):
     folder = _split_topic(spark, sf01, 4)
     root = scratch_path(spark, "restart")
-    profiles, version = ST.publish_profiles(spark, cards.card_profiles(spark, sf01), f"{root}/profiles")
+    table = VersionedTable(spark, f"{root}/profiles")
+    publish_profiles(cards.card_profiles(spark, sf01), table, cards_per_group=50)
+    profiles, version = table.read(), table.versions()[-1]
     coords = FR.latest_postcodes(spark.read.parquet(f"{sf01}/postcodes.parquet"))
     outputs = S.StreamOutputs(root)
-    first = ST.run_scoring(spark, f"{folder}/part-00[01]", profiles, coords, outputs, version, 1)
-    assert len([b for b in first if b["rows"]]) == 2
-    second = ST.run_scoring(spark, f"{folder}/part-00[0-3]", profiles, coords, outputs, version, 1)
-    assert sum(b["read"] for b in first + second) == spark.read.parquet(f"{sf01}/txn_messages.parquet").count()
+    ST.run_scoring(spark, f"{folder}/part-00[01]", profiles, coords, outputs, version, 1)
+    assert S.read_batch_counts(spark, outputs).count() == 2
+    ST.run_scoring(spark, f"{folder}/part-00[0-3]", profiles, coords, outputs, version, 1)
+    counts = S.read_batch_counts(spark, outputs).collect()
+    assert len(counts) == 4 and sum(c.read for c in counts) == spark.read.parquet(f"{sf01}/txn_messages.parquet").count()
+    assert sum(c.decoded for c in counts) == S.read_scored(spark, outputs).count()
     assert_same_rows(S.read_scored(spark, outputs), fraud.SCORED_TRANSACTIONS_SQL, sf01)
 
 
+def _topic_files(spark, tables, folder, per_partition, interleaved):
+    """Cut every partition of the topic into files in offset order, which arrive in one of two orders."""
+    rows = spark.read.parquet(f"{tables}/txn_topic.parquet")
+    parts = sorted(r[0] for r in rows.select("topic_partition").distinct().collect())
+    pieces = [(p, i) for i in range(per_partition) for p in parts] if interleaved else [(p, i) for p in reversed(parts) for i in range(per_partition)]
+    placed = rows.withColumn("piece", F.ntile(per_partition).over(Window.partitionBy("topic_partition").orderBy("topic_offset"))).persist()
+    for age, (p, i) in enumerate(pieces):
+        path = f"{folder}/part-{age:03d}"
+        (placed.filter((F.col("topic_partition") == p) & (F.col("piece") == i + 1)).drop("piece")
+               .orderBy(F.rand(age)).coalesce(1).write.parquet(path))
+        for root, _, files in os.walk(path):
+            for f in files:
+                os.utime(os.path.join(root, f), (time.time() - 1000 + age,) * 2)
+
+
+@pytest.mark.parametrize("interleaved, files_per_trigger", [(True, 1), (False, 5)])
+def test_partitions_can_be_read_in_any_order_and_pace(spark, sf001, interleaved, files_per_trigger):
+    folder, outputs = scratch_path(spark, "topic"), S.StreamOutputs(scratch_path(spark, "topic-out"))
+    _topic_files(spark, sf001, folder, 2, interleaved)
+    coords = FR.latest_postcodes(spark.read.parquet(f"{sf001}/postcodes.parquet"))
+    for seen in ("part-00[0-4]", "part-0*"):  # stopped after five files, then started again
+        ST.run_scoring(spark, f"{folder}/{seen}", cards.card_profiles(spark, sf001), coords, outputs, 1, files_per_trigger, S.PARTITIONED_TOPIC)
+    assert S.read_batch_counts(spark, outputs).count() >= 3
+    assert_same_rows(S.read_scored(spark, outputs, S.PARTITIONED_TOPIC), ST.SCORED_TOPIC_SQL, sf001)
+
+
+def test_counts_of_more_batches_than_the_query_remembers(spark):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    folder, outputs = scratch_path(spark, "many"), S.StreamOutputs(scratch_path(spark, "many-out"))
+    spark.range(6).select(F.col("id").alias("seq"), F.lit("no json").alias("value"), F.lit(None).cast("timestamp").alias("arrived_at")) \
+         .repartitionByRange(6, "seq").write.parquet(folder)
+    profiles = spark.createDataFrame([], "card_id string, ucl double, postcode string, transaction_dt long, score int")
+    coords = spark.createDataFrame([], "postcode string, lat double, lon double")
+    ST.run_scoring(spark, folder, profiles, coords, outputs, 1, files_per_trigger=1)
+    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    counts = S.read_batch_counts(spark, outputs).collect()
+    assert len(counts) == 6 and sum(c.read for c in counts) == 6 and not any(c.decoded for c in counts)
+
+
+def test_a_lookup_reads_only_the_files_of_its_cards(spark):
+    table = VersionedTable(spark, scratch_path(spark, "grouped"))
+    profiles = spark.range(1000).select(F.col("id").cast("string").alias("card_id"), F.lit(1.0).alias("ucl"))
+    publish_profiles(profiles, table, cards_per_group=10)
+    asked = spark.createDataFrame([("17",), ("17",), (None,), ("unknown",)], "card_id string")
+    found = profiles_of(asked, table.read())
+    assert found.filter("card_id = '17'").count() == 1
+    assert found.count() < 60 and len(found.inputFiles()) == 100
+    assert "PartitionFilters: [card_group" in found._jdf.queryExecution().toString()
+    assert profiles_of(asked, profiles).count() == 1000
+
+
 def test_replayed_batch_is_not_written_twice(spark, sf01):
     from tallow.streaming.batches import BatchFolder
 
@@ -63,6 +121,8 @@ def test_replayed_batch_is_not_written_twice(spark, sf01):
     (ST.stream_append_scored_history, ST.APPENDED_HISTORY_SQL),
     (ST.upsert_profile_last_location, ST.UPSERTED_PROFILES_SQL),
     (ST.refresh_card_profiles, ST.REFRESHED_PROFILES_SQL),
+    (ST.score_partitioned_topic, ST.SCORED_TOPIC_SQL),
+    (ST.refresh_profiles_with_live_history, ST.LIVE_PROFILES_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_stream_jobs_match_sql(spark, request, folder, job, sql):
@@ -74,7 +134,7 @@ def test_second_refresh_publishes_same_rows(spark, sf01):
     from tallow.plans.refresh import ProfileStore, refresh_profiles
 
     store = ProfileStore(spark, scratch_path(spark, "store"))
-    stored = ST._stored(spark, sf01)
+    stored = cards.stored_history(spark, sf01)
     members = spark.read.parquet(f"{sf01}/card_members.parquet")
     scores = spark.read.parquet(f"{sf01}/member_scores.parquet")
     refresh_profiles(stored, members, scores, store)
@@ -88,7 +148,7 @@ def test_failed_refresh_keeps_previous_version(spark, sf01):
     from tallow.plans.refresh import ProfileStore, refresh_profiles
 
     store = ProfileStore(spark, scratch_path(spark, "store"))
-    stored = ST._stored(spark, sf01)
+    stored = cards.stored_history(spark, sf01)
     members = spark.read.parquet(f"{sf01}/card_members.parquet")
     scores = spark.read.parquet(f"{sf01}/member_scores.parquet")
     refresh_profiles(stored, members, scores, store)
@@ -120,8 +180,8 @@ def test_state_moves_to_fraud_event(spark):
     coords = spark.createDataFrame([("00001", 0.0, 0.0), ("00002", 0.0, 1.0), ("00009", 10.0, 10.0)],
                                    "postcode string, lat double, lon double")
     outputs = S.StreamOutputs(scratch_path(spark, "fraud-then-next-out"))
-    counts = ST.run_scoring(spark, f"{folder}/*", profiles, coords, outputs, 1, files_per_trigger=1)
-    assert len([c for c in counts if c["rows"]]) == 2
+    ST.run_scoring(spark, f"{folder}/*", profiles, coords, outputs, 1, files_per_trigger=1)
+    assert S.read_batch_counts(spark, outputs).count() == 2
     got = {r.seq: r for r in S.read_scored(spark, outputs).collect()}
     assert got[1].status == "FRAUD" and got[1].over_limit
     assert got[2].impossible_travel is False and got[2].status == "GENUINE"
