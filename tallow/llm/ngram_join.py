@@ -98,7 +98,11 @@ def _survey(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common) -> Iterator[pa.RecordBatch]:
-    """The prefix n-grams of each different set under the first order, once per task."""
+    """The prefix n-grams of each different set under the first order, once per task.
+
+    Where a prefix reaches the common n-grams, it holds all others of the set: ``rare`` is their
+    number, and ``plain`` marks them.  Elsewhere ``rare`` is null and none is marked.
+    """
     last, seen = common.value, set()
     for batch in batches:
         for chunk in in_chunks(batch):
@@ -111,16 +115,21 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, common) -
                     fresh[i] = True
             mine = np.repeat(fresh, sizes)
             hashes, owner = hashes[mine], np.repeat(np.arange(len(keys)), sizes)[mine]
+            often = np.zeros(len(hashes), dtype=bool)
             if len(last) and len(hashes):
-                at = np.minimum(np.searchsorted(last, hashes), len(last) - 1)
-                order = np.argsort(owner * 2 + (last[at] == hashes), kind="stable")
-                hashes = hashes[order]
+                often = last[np.minimum(np.searchsorted(last, hashes), len(last) - 1)] == hashes
+                order = np.argsort(owner * 2 + often, kind="stable")
+                hashes, often = hashes[order], often[order]
             sizes, keys = sizes[fresh], keys[fresh]
             starts = np.cumsum(sizes) - sizes
-            wanted = np.arange(len(hashes)) - np.repeat(starts, sizes) < np.repeat(prefix_sizes(sizes, percent), sizes)
+            prefix = prefix_sizes(sizes, percent)
+            wanted = np.arange(len(hashes)) - np.repeat(starts, sizes) < np.repeat(prefix, sizes)
+            rare = np.diff(np.r_[0, np.cumsum(~often)][np.r_[starts, len(often)]])
+            cut_short = np.repeat(rare >= prefix, sizes)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[wanted].view(np.int64)), pa.array(np.repeat(keys, sizes)[wanted].view(np.int64)),
-                 pa.array(np.repeat(sizes, sizes)[wanted], pa.int32())], ["token", "node", "size"])
+                 pa.array(np.repeat(sizes, sizes)[wanted], pa.int32()), pa.array(np.repeat(rare, sizes)[wanted], pa.int32(), mask=cut_short[wanted]),
+                 pa.array((~often & ~cut_short)[wanted])], ["token", "node", "size", "rare", "plain"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], n: int, wanted) -> Iterator[pa.RecordBatch]:
@@ -237,9 +246,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
 
     by_token = Window.partitionBy("token")
     shared = (texts.filter("doc_id is not null")
-                   .mapInArrow(partial(_prefixes, n=n, percent=percent, common=common), "token long, node long, size int")
+                   .mapInArrow(partial(_prefixes, n=n, percent=percent, common=common),
+                               "token long, node long, size int, rare int, plain boolean")
                    .withColumn("low", F.min("node").over(by_token)).withColumn("high", F.max("node").over(by_token))
-                   .filter("low != high").select("token", "node", "size").distinct().checkpoint())
+                   .filter("low != high").select("token", "node", "size", "rare", "plain").distinct().checkpoint())
     # a document whose n-grams mostly occur elsewhere is near the middle of its family
     middle = shared.groupBy("node", "size").agg((F.count(F.lit(1)) / F.col("size")).alias("share"))
     pivots = (shared.join(middle, ["node", "size"]).groupBy("token")
@@ -255,7 +265,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
     first = _matches(best.select(F.col("node").alias("a"), F.col("pivot").alias("b")), texts, nodes, n, percent)
     classes = connected_components(first)
 
-    tokens = (shared.select("token", "node", "size").join(classes, "node", "left")
+    tokens = (shared.join(classes, "node", "left")
                     .withColumn("class", F.coalesce("component", "node")).drop("component"))
     per_class = tokens.groupBy("token", "class").agg(F.count(F.lit(1)).alias("n"))
     largest = (per_class.groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("main"),
@@ -263,14 +273,19 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 75) -> Da
                        .filter("classes > 1").drop("classes"))
     # the k-th n-gram that a pair shares, in one order for all, has at least place k in both
     rarest_last = Window.partitionBy("node").orderBy(F.desc("n_nodes"), "token")
-    mixed = tokens.join(largest, "token").withColumn("place", F.row_number().over(rarest_last)).drop("n_nodes").checkpoint()
-    few = mixed.filter("class != main").select("token", F.col("node").alias("a"), F.col("size").alias("a_size"),
+    # if two prefixes reach the common n-grams, those before them that no other class has are missing in the other set
+    outside = F.count(F.when(F.col("plain"), 1)).over(Window.partitionBy("node"))
+    mixed = (tokens.join(largest, "token").withColumn("place", F.row_number().over(rarest_last))
+                   .withColumn("most", F.col("size") - F.col("rare") + outside).drop("n_nodes", "rare", "plain").checkpoint())
+    few = mixed.filter("class != main").select("token", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("most").alias("a_most"),
                                                F.col("class").alias("a_class"), F.col("place").alias("a_place"))
-    every = mixed.select("token", F.col("node").alias("b"), F.col("size").alias("b_size"),
+    every = mixed.select("token", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("most").alias("b_most"),
                          F.col("class").alias("b_class"), F.col("place").alias("b_place"), (F.col("class") == F.col("main")).alias("b_main"))
     fits = ((F.col("a_class") != F.col("b_class")) & (F.col("b_main") | (F.col("a") < F.col("b")))
             & _sizes_fit("a_size", "b_size", percent)
-            & (F.least("a_place", "b_place") >= _least_shared("a_size", "b_size", percent)))
+            & (F.least("a_place", "b_place") >= _least_shared("a_size", "b_size", percent))
+            & F.coalesce(F.when(F.isnotnull("a_most") & F.isnotnull("b_most"), F.least("a_most", "b_most")) * (100 + percent)
+                         >= (F.col("a_size") + F.col("b_size")) * percent, F.lit(True)))
     candidates = (few.join(every, (few["token"] == every["token"]) & fits)
                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = first.union(_matches(candidates, texts, nodes, n, percent))

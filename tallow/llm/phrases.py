@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallow.llm.words import in_chunks, mix, span_hashes, text_bytes
+from tallow.llm.words import in_chunks, mix, span_hashes, span_texts, text_bytes
 from tallow.operators.ranking import ordered_positions, top_n_per_group
 from tallow.session import scratch_path
 
@@ -59,10 +59,7 @@ def word_codes(languages: pa.Array, texts: pa.Array) -> tuple[np.ndarray, pa.Rec
     piece = np.r_[0, np.cumsum(_ENDS[data])][starts] + text
     breaks = np.flatnonzero(piece[1:] != piece[:-1]) + 1
     codes = np.insert(codes.astype(np.uint32) + np.uint32(1), breaks, 0)
-    sizes = ends[first] - starts[first]
-    offsets = np.r_[0, np.cumsum(sizes)]
-    letters = data[np.arange(offsets[-1]) + np.repeat(starts[first] - offsets[:-1], sizes)]
-    words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters))
+    words = span_texts(data, starts[first], ends[first])
     return codes, pa.RecordBatch.from_arrays(
         [coded.dictionary.take(pa.array(language[first].astype(np.int64))), words.cast(pa.string()),
          pa.array(counts, pa.int64())], ["lang", "word", "n"])

@@ -241,29 +241,33 @@ def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _encode(batches: Iterator[pa.RecordBatch], model, names: list[str], end: bool) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], model, names: list[str], end: bool, decoded: str | None) -> Iterator[pa.RecordBatch]:
     model = received(model)
     for batch in batches:
-        for chunk in in_chunks(batch, limit=1 << 22):
+        for chunk in in_chunks(batch):
             ids, bounds = model.encode(chunk.column("text"))
             if end:
                 ids = np.insert(ids, bounds[1:], model.end_id)
                 bounds = bounds + np.arange(len(bounds))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(chunk.column(n) for n in names), lists], [*names, "ids"])
+            more = {"ids": lists} | ({decoded: pa.array(model.decode(ids, bounds), pa.string())} if decoded else {})
+            yield pa.RecordBatch.from_arrays([*(chunk.column(n) for n in names), *more.values()], [*names, *more])
 
 
-def encode_documents(documents: DataFrame, model_path: str | None = None, end: bool = True) -> DataFrame:
+def encode_documents(documents: DataFrame, model_path: str | None = None, end: bool = True,
+                     decoded: str | None = None) -> DataFrame:
     """Add ``ids``, the piece ids of ``text``, followed by the end id if ``end``.
 
     All rows and columns stay; an own column ``ids`` is replaced.  A null or empty text has
-    no pieces, so only the end id.  The vocabulary goes to the executors as a broadcast of
+    no pieces, so only the end id.  ``decoded`` names a further column for the text that the ids
+    stand for (see `decode_documents`), decoded in the same step.  The vocabulary goes to the executors as a broadcast of
     a few MB, so only the driver needs the file.
     """
-    documents = documents.drop("ids").withColumn("text", F.col("text").cast("string"))
+    documents = documents.drop("ids", *([decoded] if decoded else [])).withColumn("text", F.col("text").cast("string"))
     model = send(documents.sparkSession, load_model(model_path or default_model_path()))
-    schema = T.StructType([*documents.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
-    return documents.mapInArrow(partial(_encode, model=model, names=documents.columns, end=end), schema)
+    more = [T.StructField("ids", T.ArrayType(T.IntegerType(), False)), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    return documents.mapInArrow(partial(_encode, model=model, names=documents.columns, end=end, decoded=decoded),
+                                T.StructType([*documents.schema.fields, *more]))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model, names: list[str], out: str) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from tallow.llm.language_model import score_documents
 from tallow.llm.ngram_join import similar_documents
 from tallow.llm.passages import cut_repeated_passages
 from tallow.llm.phrases import collocations
-from tallow.llm.pieces import decode_documents, encode_documents
+from tallow.llm.pieces import encode_documents
 from tallow.llm.quality import quality_report
 from tallow.llm.sharding import assign_shards
 from tallow.llm.token_files import read_token_files, write_token_files
@@ -68,7 +68,7 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to."""
-    coded = decode_documents(encode_documents(_documents(spark, tables_dir).select("doc_id", "text")).drop("text"))
+    coded = encode_documents(_documents(spark, tables_dir).select("doc_id", "text"), decoded="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallow.llm.pieces import ragged
 from tallow.llm.sending import received, send
-from tallow.llm.words import in_chunks, split_words
+from tallow.llm.words import in_chunks, span_texts, split_words
 
 BLOCK = 1024
 #: Ids per word by selector, widest ids first; the two last selectors are the escapes.
@@ -101,10 +102,20 @@ class WordTokenizer:
     def __init__(self, path: str, most: int = 700_000) -> None:
         with open(path, encoding="utf-8") as file:
             self.vocabulary = file.read()
-        self.most, self.library, self.codes = most, None, {}
+        self.most, self.library = most, None
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without known words: their hashes in order, where their ids begin in ``ids``, and how many."""
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
 
     def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "most": self.most, "library": None, "codes": {}}
+        return {"vocabulary": self.vocabulary, "most": self.most}
+
+    def __setstate__(self, state: dict) -> None:
+        self.vocabulary, self.most, self.library = state["vocabulary"], state["most"], None
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every text and their bounds."""
@@ -115,17 +126,21 @@ class WordTokenizer:
             self.library = Tokenizer.from_str(self.vocabulary)
         words = split_words(texts)
         keys, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.codes) > self.most:
-            self.codes.clear()
-        keys, codes = keys.tolist(), self.codes
-        new = [i for i, key in enumerate(keys) if key not in codes]
-        encoded = self.library.encode_batch_fast([words.word(first[i]).decode() for i in new], add_special_tokens=False)
-        for i, code in zip(new, encoded):
-            codes[keys[i]] = np.array(code.ids, dtype=np.uint32).tobytes()
-        packed = [codes[key] for key in keys]
-        sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
-        flat, begins = np.frombuffer(b"".join(packed), dtype=np.uint32), np.cumsum(sizes) - sizes
-        return flat[ragged(begins[which], sizes[which])], np.r_[0, np.cumsum(sizes[which])][words.first]
+        if len(self.keys) > self.most:
+            self._forget()
+        place = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.r_[self.keys, np.uint64(0)][place] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            texts = span_texts(words.data, words.starts[first[new]], words.ends[first[new]]).to_pylist()
+            encoded = [code.ids for code in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+            self.keys = np.insert(self.keys, place[new], keys[new])
+            self.starts = np.insert(self.starts, place[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, place[new], sizes)
+            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=sizes.sum())]
+            place = np.searchsorted(self.keys, keys)
+        sizes = self.sizes[place][which]
+        return self.ids[ragged(self.starts[place][which], sizes)], np.r_[0, np.cumsum(sizes)][words.first]
 
 
 def _write(batches: Iterator[pa.RecordBatch], tokenizer, end_id: int) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte ranges of ``data`` as texts."""
+    offsets = np.r_[0, np.cumsum(ends - starts)]
+    letters = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each byte range of ``data``, equal for equal bytes."""
     up, down = _BYTE_POWERS.upto(len(data) + 1)
