@@ -32,13 +32,14 @@ def _stream(spark, args):
     from tallow.plans.fraud import latest_postcodes
     from tallow.sources.store import VersionedTable
     from tallow.streaming import scoring as S
-    from tallow.streaming.source import file_transaction_stream, kafka_transaction_stream
+    from tallow.streaming.source import PARTITIONED_SCHEMA, TOPIC_SCHEMA, file_transaction_stream, kafka_transaction_stream
 
     table = VersionedTable(spark, args.profiles)
+    topic = S.PARTITIONED_TOPIC if args.partitioned else S.ORDERED_TOPIC
     raw = (kafka_transaction_stream(spark, args.kafka_servers, args.topic) if args.kafka_servers
-           else file_transaction_stream(spark, args.topic))
+           else file_transaction_stream(spark, args.topic, schema=PARTITIONED_SCHEMA if args.partitioned else TOPIC_SCHEMA))
     query = S.start_scoring(raw, table.read(), latest_postcodes(spark.read.parquet(args.postcodes)),
-                            S.StreamOutputs(args.out), table.versions()[-1], available_now=args.once)
+                            S.StreamOutputs(args.out), table.versions()[-1], available_now=args.once, topic=topic)
     query.awaitTermination()
 
 
@@ -49,16 +50,17 @@ def _classify(spark, args):
 
 
 def _targeting(spark, args):
-    from tallow.jobs.listeners import listener_feature_vectors, run_targeting
-    from tallow.plans.targeting import assign_cohorts, kmeans_sweep
+    from tallow.jobs.listeners import plays_with_artists, raw_tables, run_targeting
+    from tallow.plans.targeting import assign_cohorts, kmeans_sweep, listener_features
+    from tallow.sources.files import HEADERLESS_COLUMNS
     from tallow.tables import read_table
 
-    features = listener_feature_vectors(spark, args.tables)
+    tables = raw_tables(spark, args.tables) if args.raw else {name: read_table(spark, args.tables, name) for name in HEADERLESS_COLUMNS}
+    features = listener_features(plays_with_artists(tables))[0]
     if args.find_k:
         kmeans_sweep(features).select("k", "cost").show()
         return
-    out = run_targeting(assign_cohorts(features, args.k), read_table(spark, args.tables, "notification_clicks"),
-                        read_table(spark, args.tables, "notification_artists"), args.out)
+    out = run_targeting(assign_cohorts(features, args.k), tables["notification_clicks"], tables["notification_artists"], args.out)
     out["top"].show(truncate=False)
 
 
@@ -86,6 +88,7 @@ def main(argv=None) -> None:
     p = sub.add_parser("score-stream", help="score the live topic continuously")
     p.add_argument("--topic", required=True, help="topic name (with --kafka-servers) or dump folder")
     p.add_argument("--kafka-servers", default=None)
+    p.add_argument("--partitioned", action="store_true", help="follow each card within its topic partition, by offset")
     p.add_argument("--profiles", required=True, help="root of the published profile versions")
     p.add_argument("--postcodes", required=True)
     p.add_argument("--out", required=True)
@@ -98,6 +101,7 @@ def main(argv=None) -> None:
 
     p = sub.add_parser("targeting", help="cluster listeners and report notification click-through")
     p.add_argument("--tables", required=True)
+    p.add_argument("--raw", action="store_true", help="the folder holds headerless CSV files, in one folder for each table")
     p.add_argument("--out", default=None)
     p.add_argument("--k", type=int, default=8)
     p.add_argument("--find-k", action="store_true", help="only run the k-means sweep")
