@@ -89,7 +89,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document under a model of all of them."""
-    return score_documents(_documents(spark, tables_dir), topic="lang")
+    return score_documents(_documents(spark, tables_dir))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

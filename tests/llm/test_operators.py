@@ -6,9 +6,12 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,9 @@ from tallow.llm.url_rules import judge_urls, rule_table
 from tallow.session import scratch_path
 
 
+_FOLD = {c: c + 32 for c in range(65, 91)}
+
+
 def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -191,10 +197,34 @@ def test_items_are_found_in_long_documents(spark, documents):
 
 
 def test_scores_of_held_out_texts(spark, documents, rows):
-    scored = score_documents(documents, topic="lang", mixer_words=500).collect()
+    scored = score_documents(documents, mixer_words=500, words_per_share=5000).collect()
     assert len(scored) == len(rows) and all(r.score < 0 and np.isfinite(r.score) for r in scored)
 
 
+def test_base_scores_equal_brute_force(spark, documents, rows):
+    held = lambda doc_id: zlib.crc32(("" if doc_id is None else str(doc_id)).encode()) % 7 == 2
+    tokens = [(row[0], [w.translate(_FOLD) for w in _words(row[1])] + [None]) for row in rows]
+    counts = Counter(t for doc_id, text in tokens if not held(doc_id) for t in text)
+    total = sum(counts.values())
+    price = lambda t: math.log10((counts[t] + 1) / (total + len(counts) + 1))
+    want = sorted((doc_id or 0, held(doc_id), len(text), sum(t in counts for t in text), total, round(sum(map(price, text)), 6)) for doc_id, text in tokens)
+    for frequent in (1 << 20, 50):
+        got = score_documents(documents, mixer_words=500, frequent_words=frequent).collect()
+        assert want == sorted((r.doc_id or 0, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got)
+
+
+def test_scores_depend_on_word_order_and_on_other_texts(spark):
+    rng = random.Random(8)
+    texts = [_prose(rng, 200) for _ in range(300)]
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    texts += [texts[0], " ".join(shuffled)]
+    scores = {r.doc_id: r.score for r in score_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id >= 300").collect()}
+    assert scores[300] > 0.7 * scores[301]
+    assert scores[0] == pytest.approx(scores[1], rel=0.2)
+
+
 def test_licences_are_inherited(spark):
     files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/y.py", "# All rights reserved."),
                                    ("c/z.py", None), (None, "x")], "path string, text string")
