@@ -222,6 +222,7 @@ def test_scores_depend_on_word_order_and_on_other_texts(spark):
     scores = {r.doc_id: r.score for r in score_documents(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id >= 300").collect()}
     assert scores[300] > 0.7 * scores[301]
+    # a training text gains nothing from having been read itself
     assert scores[0] == pytest.approx(scores[1], rel=0.2)
 
 
