@@ -36,6 +36,14 @@ class _Items:
         words = split_words(texts, lower=True)
         hashes, inside = run_hashes(words, n)
         self.ids, self.grams = [], []
+        # items too short for an n-gram are looked up as whole runs of their own length
+        self.short = {}
+        for size in range(1, n):
+            runs, _ = run_hashes(words, size)
+            which = [i for i in np.flatnonzero(words.counts == size) if ids[i] is not None]
+            if which:
+                order = np.argsort(runs[words.first[which]], kind="stable")
+                self.short[size] = runs[words.first[which]][order], np.array([ids[i] for i in which], dtype=np.int64)[order]
         for i, item in enumerate(ids):
             mine = slice(words.first[i], words.first[i + 1])
             grams = np.unique(hashes[mine][inside[mine]])
@@ -101,6 +109,12 @@ def _search(batches: Iterator[pa.RecordBatch], items, n: int, percent: int) -> I
                     shared = int(np.isin(grams, hashes[mine][inside[mine]]).sum())
                     if 100 * shared >= percent * len(grams):
                         rows.append((text, items.ids[item], len(grams), shared))
+            for size, (runs, ids) in items.short.items():
+                hashes, inside = run_hashes(words, size)
+                at, owner = hashes[inside], np.repeat(np.arange(len(words.counts)), words.counts)[inside]
+                left, right = np.searchsorted(runs, at, side="left"), np.searchsorted(runs, at, side="right")
+                rows += sorted({(text, item, 1, 1) for k in np.flatnonzero(right > left)
+                                for text in (int(owner[k]),) for item in ids[left[k]:right[k]].tolist()})
             text, item, total, shared = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id").take(pa.array(text, pa.int64())), pa.array(item, pa.int64()),
@@ -115,7 +129,7 @@ def find_test_items(documents: DataFrame, items: DataFrame, n: int = 5, percent:
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; case
     (A-Z) doesn't count.  Returns ``(doc_id, item_id, n_ngrams, n_shared)``, one row per
     document row and item found.  Null and blank texts hold nothing; an item with a null
-    id or fewer than ``n`` words can't be found.
+    id can't be found.  An item of fewer than ``n`` words counts as one n-gram, the whole of it.
 
     Each pass over the documents carries ``items_per_pass`` items to every task, so what is
     sent is bounded however many items there are.  No document is shuffled.

@@ -259,3 +259,23 @@ def test_empty_tables(documents):
     for result in (similar_documents(none), cut_repeated_passages(none), keep_good_documents(none), assign_shards(none, 3),
                    encode_documents(none), find_test_items(documents, items), score_documents(none)):
         assert result.count() == 0
+
+
+def test_short_test_items_are_found_whole(spark):
+    documents = spark.createDataFrame([(1, "a red Green blue fish"), (2, "red green fish blue"), (3, None), (4, "red green blue red green blue")],
+                                      "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Red green BLUE"), (8, "red green blue"), (9, ""), (None, "fish")], "item_id long, text string")
+    assert sorted(map(tuple, find_test_items(documents, items).collect())) == [(d, i, 1, 1) for d in (1, 4) for i in (7, 8)]
+
+
+def test_own_columns_may_be_called_like_anything(spark):
+    pages = spark.createDataFrame([("http://a.com/x", 1, 2)], "url string, best int, page int")
+    rules = rule_table(spark, [("block", "a.com", "/")])
+    assert [tuple(r) for r in judge_urls(pages, rules).select("best", "page", "verdict").collect()] == [(1, 2, "block")]
+    names = ["own", "from", "_folder", "folder", "file", "best"]
+    files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License.", *range(6)), ("a/x", None, *range(6))], ["path", "text", *names])
+    assert {tuple(r) for r in scan_licenses(files).select(*names, "license").collect()} == {(*range(6), "MIT")}
+    names = ["_cut", "_id", "_key", "cut", "document", "text_key", "own_id"]
+    text = " ".join("w%d" % i for i in range(30))
+    documents = spark.createDataFrame([(1, text, "a", *range(7)), (2, "short", "a", *range(7))], ["doc_id", "text", "source", *names])
+    assert [tuple(r) for r in keep_good_documents(documents).collect()] == [(1, text, "a", *range(7))]
