@@ -121,9 +121,10 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
         "array_distinct(transform(sequence(0, size(split(folder, '/'))), k -> substring_index(folder, '/', k)))")).alias("above"))
     inherited = (ancestors.join(speaking, "above").groupBy("folder")
                           .agg(F.max_by(F.struct("above", "theirs"), F.length("above")).alias("from")))
-    return (files.withColumn("_folder", folder).join(own, "path", "left")
-                 .join(inherited.withColumnRenamed("folder", "_folder"), "_folder", "left")
-                 .select(*[files[c] for c in files.columns if c not in ("license", "similarity", "found_in")],
+    # a file's own columns stay inside a struct, so none of them can clash with the licence's
+    return (files.select("path", folder.alias("folder"), F.struct(files.drop("license", "similarity", "found_in")["*"]).alias("file"))
+                 .join(own, "path", "left").join(inherited, "folder", "left")
+                 .select("file.*",
                          F.coalesce("own.license", "from.theirs.license").alias("license"),
                          F.round(F.coalesce("own.cosine", "from.theirs.cosine"), 6).alias("similarity"),
                          F.when(F.col("own").isNull(), F.col("from.above")).alias("found_in")))

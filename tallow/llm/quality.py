@@ -98,10 +98,12 @@ def keep_good_documents(documents: DataFrame, host: str = "source", line_limit:
     Columns and other values stay as they are; see :func:`quality_report` for the rules.
     """
     verdicts = (quality_report(documents, host, line_limit, least_left).filter("kept")
-                .groupBy("doc_id", "text_key").agg(F.any_value("cut_lines").alias("_cut"))
-                .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (
-        F.expr("xxhash64(doc_id, coalesce(cast(text as string), ''))") == F.col("_key"))
-    text = F.expr(f"""case when _cut is null then text else array_join(
-        filter(split(text, '\\n', -1), l -> not array_contains(_cut, {_LINE_KEY})), '\\n') end""")
-    return documents.join(verdicts.hint("shuffle_hash"), same).withColumn("text", text).select(*documents.columns)
+                .groupBy("doc_id", "text_key").agg(F.any_value("cut_lines").alias("cut")))
+    # a document's own columns stay inside a struct, so none of them can clash with the verdict's
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"),
+                            F.expr("xxhash64(doc_id, coalesce(cast(text as string), ''))").alias("own_key"))
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key"))
+    text = F.expr(f"""case when cut is null then document.text else array_join(
+        filter(split(document.text, '\\n', -1), l -> not array_contains(cut, {_LINE_KEY})), '\\n') end""")
+    return (rows.join(verdicts.hint("shuffle_hash"), same)
+                .select(F.col("document").withField("text", text).alias("document")).select("document.*"))

@@ -67,6 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     rank = F.struct(F.length(F.concat("rule_host", "rule_path")), F.length("rule_host"), F.col("verdict") == "block")
     best = (expanded.join(keyed, fits).groupBy("host", "path")
                     .agg(F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "verdict"), rank).alias("best")))
-    return (pages.join(best, ["host", "path"], "left")
-                 .select(*pages.columns, F.col("best.rule").alias("rule"),
+    # the page's own columns stay inside a struct, so none of them can clash with the rule's
+    return (pages.select("host", "path", F.struct("*").alias("page")).join(best, ["host", "path"], "left")
+                 .select("page.*", F.col("best.rule").alias("rule"),
                          F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
