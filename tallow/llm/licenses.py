@@ -25,6 +25,21 @@ def _standard_texts() -> list[tuple[str, str]]:
     return texts
 
 
+#: What texts call the licences when they only refer to them.
+CALLED = [
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"), ("AGPL-3.0", "the AGPL v3"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC-BY-4.0", "the Creative Commons Attribution 4.0 International License"),
+    ("GPL-2.0", "the GNU General Public License, version 2"), ("GPL-2.0", "the GPL v2"),
+    ("GPL-3.0", "the GNU General Public License, version 3"), ("GPL-3.0", "the GPL v3"),
+    ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"), ("LGPL-2.1", "the LGPL v2.1"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"), ("LGPL-3.0", "the LGPL v3"),
+    ("MIT", "the MIT License"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"), ("MPL-2.0", "the MPL 2.0"),
+]
 #: Licence names and the texts that stand for them: short statements, headers and full texts.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -36,6 +51,7 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("proprietary", "All rights reserved"),
+    *((name, f"Distributed under the terms of {called}") for name, called in CALLED),
     *_standard_texts(),
 ]
 #: Least cosine similarity of a passage to a template.
@@ -43,8 +59,10 @@ LEAST_COSINE = 0.7
 #: Names of files that speak for their folder and everything below it.
 FOLDER_FILES = r"(?i)^(licen[cs]e|copying|notice)([.].*)?$"
 
-_TERMS = "filter(split(lower(line), '[^a-z0-9.]+|[.]+($|[^a-z0-9])'), t -> t != '')"
-_WORTH_A_LOOK = r"(?i)licen[cs]e|copyright|rights reserved|permission is hereby|redistribution and use"
+# "GPLv3" and "GPL v3" are the same terms
+_TERMS = "filter(split(regexp_replace(lower(line), 'gplv(?=[0-9])', 'gpl v'), '[^a-z0-9.]+|[.]+($|[^a-z0-9])'), t -> t != '')"
+# every template has one of these, full texts many times; abbreviations also speak of a licence without the word
+_WORTH_A_LOOK = r"(?i)licen[cs]e|copyright|rights reserved|permission is hereby|redistribution and use|gpl|\bcc[ -]?(by|0)|\bmpl\b"
 _DECLARED = r"SPDX-License-Identifier:[ \t]*[(]*([A-Za-z0-9.+-]+(?:[ ()]+(?:AND|OR|WITH)[ ()]+[A-Za-z0-9.+-]+)*)"
 
 # Passages of a text by size.  Comment marks are no terms, so a line of marks alone ends a paragraph.

@@ -19,7 +19,7 @@ import pytest
 
 from tallow.llm.decontaminate import drop_contaminated, find_test_items
 from tallow.llm.language_model import score_documents
-from tallow.llm.licenses import TEMPLATES, scan_licenses
+from tallow.llm.licenses import _WORTH_A_LOOK, TEMPLATES, scan_licenses
 from tallow.llm.ngram_join import similar_documents
 from tallow.llm.passages import cut_repeated_passages
 from tallow.llm.pieces import PieceModel, decode_documents, encode_documents
@@ -233,6 +233,18 @@ def test_licences_are_inherited(spark):
     assert found == {"a/LICENSE": ("MIT", None), "a/b/x.py": ("MIT", "a"), "a/b/y.py": ("proprietary", None), "c/z.py": (None, None), None: (None, None)}
 
 
+@pytest.mark.parametrize("statement, name", [
+    ("Distributed under the terms of the GPL v3", "GPL-3.0"), ("Distributed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("Released under the GPLv2.", "GPL-2.0"), ("Available under the LGPL v2.1", "LGPL-2.1"), ("Published as CC0 1.0", "CC0-1.0")])
+def test_licences_that_are_only_referred_to(spark, statement, name):
+    files = spark.createDataFrame([("a.c", statement), ("b.c", "int main")], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {"a.c": name, "b.c": None}
+
+
+def test_every_template_is_worth_a_look():
+    assert all(re.search(_WORTH_A_LOOK, text) for _, text in TEMPLATES)
+
+
 def test_licences_of_headers_and_whole_files(spark):
     rng = random.Random(9)
     texts = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name, _ in TEMPLATES}
