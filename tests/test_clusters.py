@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallow.operators.clusters import k_means
+from tallow.operators.clusters import bisecting_k_means, cluster_numbers, k_means
 from tallow.plans import targeting as TG
 
 
@@ -23,6 +23,17 @@ def test_k_means_finds_the_groups_for_every_k(groups):
     assert two > 2000 * 400 ** 2 > four and four < 2000 * 7 ** 2
 
 
+def test_halving_finds_the_groups_and_numbers_them_from_0(groups):
+    found = bisecting_k_means(groups, 4)
+    sizes = groups.groupBy(cluster_numbers(found, ["a", "b"]).alias("c")).count().collect()
+    assert sorted((r.c, r["count"]) for r in sizes) == [(0, 500), (1, 500), (2, 500), (3, 500)]
+
+
+def test_equal_vectors_are_not_halved(groups):
+    same = groups.select(F.lit(3.0).alias("a"), F.lit(4.0).alias("b"))
+    assert len(bisecting_k_means(same, 4).leaves) == 1
+
+
 def test_all_models_of_a_sweep_share_their_passes(spark):
     vector = F.array(F.col("id") % 97, F.col("id") % 31, F.col("id") % 11).cast("array<double>")
     features = spark.range(3000).select(F.lit("u").alias("userid"), F.lit("a").alias("artistid"), F.lit("d").alias("date"), vector.alias("features"))
