@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 
 from tallow.llm.decontaminate import drop_contaminated, find_test_items
-from tallow.llm.language_model import score_documents
+from tallow.llm.language_model import GatedMixer, score_documents
 from tallow.llm.licenses import _WORTH_A_LOOK, TEMPLATES, scan_licenses
 from tallow.llm.ngram_join import similar_documents
 from tallow.llm.passages import cut_repeated_passages
@@ -226,6 +226,26 @@ def test_scores_depend_on_word_order_and_on_other_texts(spark):
     assert scores[0] == pytest.approx(scores[1], rel=0.2)
 
 
+def test_busy_contexts_are_counted_over_all_texts(spark):
+    # made up: "x y" is always followed by "z", and far more common than one share has room for
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["x y z"] * 3 + ["w%d" % rng.randrange(50)]) for _ in range(60)) for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    whole, shared = ({r.doc_id: r.score for r in score_documents(documents, "doc_id >= 180", words_per_share=size).collect()}
+                     for size in (1_000_000, 400))
+    assert sum(shared[i] for i in range(180, 200)) == pytest.approx(sum(whole[i] for i in range(180, 200)), rel=0.1)
+
+
+def test_mixer_learns_from_every_bit():
+    rng = np.random.default_rng(4)
+    bit = rng.integers(0, 2, 200_000)
+    odds = np.stack([np.where(bit == 1, 3, -3), rng.normal(0, 3, len(bit))], axis=1).astype(np.float32)
+    bit[150_000:] ^= 1  # the first predictor is wrong in the last quarter
+    mixer, gate = GatedMixer(1, 2), np.zeros(len(bit), dtype=np.int64)
+    mixer.fit(gate, odds, bit, np.ones(len(bit)))
+    assert mixer.weights[0] == pytest.approx([math.log(3) / 3, 0], abs=0.03)
+
+
 def test_licences_are_inherited(spark):
     files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/y.py", "# All rights reserved."),
                                    ("c/z.py", None), (None, "x")], "path string, text string")
