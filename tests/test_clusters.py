@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallow.operators.clusters import bisecting_k_means, cluster_numbers, k_means
+from tallow.operators.ranking import frequency_indices
 from tallow.plans import targeting as TG
 
 
@@ -29,6 +30,13 @@ def test_halving_finds_the_groups_and_numbers_them_from_0(groups):
     assert sorted((r.c, r["count"]) for r in sizes) == [(0, 500), (1, 500), (2, 500), (3, 500)]
 
 
+def test_common_values_are_numbered_without_a_shuffle_of_the_rows(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).cast("string").alias("day"))
+    numbered, _ = frequency_indices(rows, [("day", "n", None)])
+    assert "BroadcastHashJoin" in (plan := numbered._jdf.queryExecution().executedPlan().toString()) and "SortMergeJoin" not in plan
+    assert {(r.day, r.n) for r in numbered.distinct().collect()} == {("0", 0), ("1", 1), ("2", 2)}
+
+
 def test_equal_vectors_are_not_halved(groups):
     same = groups.select(F.lit(3.0).alias("a"), F.lit(4.0).alias("b"))
     assert len(bisecting_k_means(same, 4).leaves) == 1
