@@ -25,7 +25,7 @@ from tallow.llm.passages import cut_repeated_passages
 from tallow.llm.pieces import PieceModel, decode_documents, encode_documents
 from tallow.llm.quality import keep_good_documents, quality_report
 from tallow.llm.sharding import assign_shards, minimax_cuts
-from tallow.llm.token_files import pack, read_token_files, unpack, write_token_files
+from tallow.llm.token_files import WordTokenizer, pack, read_token_files, unpack, write_token_files
 from tallow.llm.url_rules import judge_urls, rule_table
 from tallow.session import scratch_path
 
@@ -173,6 +173,18 @@ def test_token_files_match_the_library(spark, documents, rows):
     assert [(r.doc_id is not None, r.doc_id or 0, r.ids) for r in found] == expected
 
 
+def test_tokenizer_keeps_words_that_return():
+    from tokenizers import Tokenizer
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, tokenizer = Tokenizer.from_file(vocabulary), WordTokenizer(vocabulary, most=5)
+    # the control character also stands between words that are encoded together
+    for text, known in (("one two three four five", 5), ("one six", 6), ("seven", 2), ("a\x01 \x01 b<|endoftext|>c E\u0301t\u00e9 one", 6)):
+        ids, _ = tokenizer.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(tokenizer.keys) == known
+
+
 def test_pieces_match_the_library(spark, documents):
     from sentencepiece import SentencePieceProcessor
 
