@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pytest
 
 from tallow.llm.decontaminate import drop_contaminated, find_test_items
-from tallow.llm.language_model import GatedMixer, score_documents
+from tallow.llm.language_model import GatedMixer, _context_costs, score_documents
 from tallow.llm.licenses import _WORTH_A_LOOK, TEMPLATES, scan_licenses
 from tallow.llm.ngram_join import similar_documents
 from tallow.llm.passages import cut_repeated_passages
@@ -208,6 +209,21 @@ def test_items_are_found_in_long_documents(spark, documents):
     assert drop_contaminated(table, items).count() == documents.count()
 
 
+def test_a_share_is_scored_in_little_memory():
+    rng, n = np.random.default_rng(4), 400_000
+    columns = (rng.integers(0, 1 << 32, n, dtype=np.uint32), rng.integers(0, 1 << 16, n, dtype=np.uint16),
+               rng.integers(0, 1 << 12, n, dtype=np.uint16), rng.random(n) < 0.9)
+    nothing = np.zeros(0, np.uint64), np.zeros((0, 1 << 12), np.float32)
+    tracemalloc.start()
+    try:
+        costs = _context_costs(*columns, np.ones(32 << 12, np.float32), *nothing)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(costs) == n and (costs < 0).all()
+    assert peak < 170 * n
+
+
 def test_scores_of_held_out_texts(spark, documents, rows):
     scored = score_documents(documents, mixer_words=500, words_per_share=5000).collect()
     assert len(scored) == len(rows) and all(r.score < 0 and np.isfinite(r.score) for r in scored)
